@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .plans import dims, extract, facts, feedback_ingest as fbi, marts, online_ingest as oi, pos_ingest as pi
+from .plans import dims, extract, facts, feedback_ingest as fbi, joblog, lineage, marts, online_ingest as oi, pos_ingest as pi
+from .plans import quality, report, warehouse
+from .session import run_dir
 from .tables import Feeds, feeds
 
 
@@ -248,3 +250,116 @@ def customer_cards(spark, base):
 def filter_value_lists(spark, base):
     f = _f(spark, base)
     return marts.filter_value_lists(dims.dim_geography(f), dims.dim_product_scd2(f))
+
+
+# -------------------------------------------------------------- quality
+
+def quality_row_scores(spark, base):
+    return quality.quality_row_scores(_f(spark, base))
+
+
+def quality_rule_rates(spark, base):
+    return quality.quality_rule_rates(_f(spark, base))
+
+
+def quality_source_report(spark, base):
+    return quality.quality_source_report(_f(spark, base))
+
+
+def quality_health(spark, base):
+    return quality.quality_health(_f(spark, base))
+
+
+def outliers_iqr(spark, base):
+    return quality.outliers_iqr(_f(spark, base))
+
+
+def outliers_zscore(spark, base):
+    return quality.outliers_zscore(_f(spark, base))
+
+
+def outlier_fences_approx(spark, base):
+    return quality.outlier_fences_approx(_f(spark, base))
+
+
+def volume_spike(spark, base):
+    return quality.volume_spike(_f(spark, base))
+
+
+def anomaly_alerts(spark, base):
+    return quality.anomaly_alerts(_f(spark, base))
+
+
+def quality_report(spark, base):
+    return report.quality_report(_f(spark, base))
+
+
+# -------------------------------------------------------------- job log
+
+def job_stats_today(spark, base):
+    return joblog.job_stats_today(_f(spark, base).ingest_jobs)
+
+
+def source_health(spark, base):
+    return joblog.source_health(_f(spark, base).ingest_jobs)
+
+
+def job_history(spark, base):
+    return joblog.job_history(_f(spark, base).ingest_jobs)
+
+
+def stale_job_reconciliation(spark, base):
+    return joblog.stale_job_reconciliation(_f(spark, base).ingest_jobs)
+
+
+# -------------------------------------------------------------- lineage
+
+def lineage_report_by_source(spark, base):
+    return lineage.report_by_source(_f(spark, base).lineage_log)
+
+
+def lineage_chain(spark, base):
+    """The chain of the first run (by id) for its first named source."""
+    events = _f(spark, base).lineage_log
+    first = (events.filter(F.col("dataSource").isNotNull()).orderBy("runId", "dataSource")
+             .select("runId", "dataSource").limit(1).collect())
+    run_id, source = (first[0]["runId"], first[0]["dataSource"]) if first else ("", "")
+    return lineage.chain(events, run_id, source)
+
+
+def lineage_trace_target(spark, base):
+    """Trace of the first target table name."""
+    events = _f(spark, base).lineage_log
+    first = events.agg(F.min("targetTable")).first()[0]
+    return lineage.trace_target(events, first or "")
+
+
+# ------------------------------------------------------------ warehouse
+
+def star_schema_load(spark, base):
+    return warehouse.star_schema_load(_f(spark, base), run_dir(spark, "warehouse"))
+
+
+def warehouse_watermark(spark, base):
+    return warehouse.warehouse_watermark(_f(spark, base))
+
+
+def regional_comparison_csv_export(spark, base):
+    f = _f(spark, base)
+    path = run_dir(spark, "regional_export")
+    rows = marts.regional_export_rows(marts.store_regional_comparison(_sales(f), _feedback(f)))
+    marts.write_single_csv(rows, path)
+    return marts.read_export(spark, path)
+
+
+def late_row_quarantine(spark, base):
+    from .streaming.late_rows import late_lines
+    f = _f(spark, base)
+    lines = pi.pos_csv_ingest(f).select("lineId", "fileName", "transactionDatetime")
+    uploads = f.pos_csv_rows.groupBy("fileName").agg(F.min("receivedAt").alias("receivedAt"))
+    return late_lines(lines, uploads)
+
+
+def change_debounce_runs_batch(spark, base):
+    from .streaming.debounce import bursts_batch
+    return bursts_batch(_f(spark, base).change_events)
