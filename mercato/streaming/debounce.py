@@ -24,11 +24,16 @@ PIPELINE = "etl"
 
 
 def _bursts(events: DataFrame, quiet_seconds: int) -> DataFrame:
-    w = F.session_window("receivedAt", f"{int(quiet_seconds)} seconds")
+    # Spark merges sessions that touch (next event exactly ``gap`` after the
+    # last); a burst ends once the quiet time is reached, so the session gap
+    # is one microsecond shorter and the run time adds it back.
+    gap_us = int(quiet_seconds) * 1_000_000 - 1
+    w = F.session_window("receivedAt", f"{gap_us} microseconds")
     keyed = events.withColumn("pipeline", F.lit(PIPELINE))
     agg = keyed.groupBy("pipeline", w.alias("w")).agg(
         F.count(F.lit(1)).alias("eventCount"), F.collect_set("tableName").alias("_tables"))
-    return agg.select(F.col("w.start").alias("burstStart"), F.col("w.end").alias("runAt"), "eventCount",
+    return agg.select(F.col("w.start").alias("burstStart"),
+                      (F.col("w.end") + F.expr("INTERVAL 1 MICROSECOND")).alias("runAt"), "eventCount",
                       F.array_sort("_tables").alias("tables"))
 
 
