@@ -19,6 +19,7 @@ ISO_DATETIME = (
     r"([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]{1,6})?)?(Z|[+-][0-9]{2}:?[0-9]{2})?)?$"
 )
 _WHOLE = r"^[+-]?[0-9]+$"
+_SLASH_DATE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
 
 
 def _col(c):
@@ -31,21 +32,30 @@ def blank_or_null(c: Column | str) -> Column:
     return col.isNull() | (strip_all(col) == "")
 
 
-def whole_number(c: Column | str, type_: str = "bigint") -> Column:
-    """Integer value of trimmed text made of digits only (``1.5``, ``abc`` -> null)."""
-    t = strip_all(_col(c))
-    return F.when(t.rlike(_WHOLE), t.try_cast(type_))
+def whole_number(c: Column | str, type_: str = "bigint", strip: bool = True) -> Column:
+    """Integer value of trimmed text made of digits only (``1.5``, ``abc`` -> null).
+
+    The cast itself ignores ASCII white space and refuses fractions, so the
+    full trim runs only for values the cast refuses."""
+    col = _col(c)
+    fast = col.try_cast(type_)
+    if not strip:
+        return fast
+    t = strip_all(col)
+    return F.coalesce(fast, F.when(t.rlike(_WHOLE), t.try_cast(type_)))
 
 
-def decimal_text(c: Column | str, type_: str = "decimal(30,8)") -> Column:
+def decimal_text(c: Column | str, type_: str = "decimal(18,6)", strip: bool = True) -> Column:
     """Decimal value of trimmed text; ``nan``, ``inf`` and words give null."""
-    return strip_all(_col(c)).try_cast(type_)
+    col = _col(c)
+    fast = col.try_cast(type_)
+    return F.coalesce(fast, strip_all(col).try_cast(type_)) if strip else fast
 
 
-def iso_timestamp(c: Column | str) -> Column:
+def iso_timestamp(c: Column | str, strip: bool = True) -> Column:
     """Parse ISO date or date-time text (``T`` or space, optional fraction and
     offset).  Text without an offset is read as UTC (session time zone)."""
-    t = strip_all(_col(c))
+    t = strip_all(_col(c)) if strip else _col(c)
     return F.when(t.rlike(ISO_DATETIME), t.try_cast("timestamp"))
 
 
@@ -59,12 +69,14 @@ def iso_date(c: Column | str) -> Column:
     return F.when(iso_timestamp(t).isNotNull(), F.substring(t, 1, 10).try_cast("date"))
 
 
-def pos_timestamp(c: Column | str) -> Column:
+def pos_timestamp(c: Column | str, strip: bool = True) -> Column:
     """Date parse chain of point-of-sale uploads, first match wins:
     ISO date-time, ``yyyy-MM-dd``, ``d/M/yyyy`` (day first), ``M/d/yyyy``."""
-    t = strip_all(_col(c))
+    t = strip_all(_col(c)) if strip else _col(c)
+    # Only text shaped like a slash date reaches the (exception-prone) parsers.
+    slash = t.rlike(_SLASH_DATE)
     return F.coalesce(
-        iso_timestamp(t),
-        F.try_to_timestamp(t, F.lit("d/M/yyyy")),
-        F.try_to_timestamp(t, F.lit("M/d/yyyy")),
+        iso_timestamp(t, strip=False),
+        F.when(slash, F.try_to_timestamp(t, F.lit("d/M/yyyy"))),
+        F.when(slash, F.try_to_timestamp(t, F.lit("M/d/yyyy"))),
     )

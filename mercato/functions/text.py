@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# (?U) makes \s match every Unicode white space, as Python's str.strip does.
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# The characters Python's str.strip removes by default (str.isspace).
+WHITESPACE = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004"
+              "\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000")
 
 
 def strip_all(c: Column | str) -> Column:
     """Remove leading and trailing white space of any kind (tabs, newlines...)."""
     col = F.col(c) if isinstance(c, str) else c
-    return F.regexp_replace(col, _EDGE_SPACE, "")
+    return F.btrim(col, F.lit(WHITESPACE))
 
 
 def python_title(c: Column | str) -> Column:

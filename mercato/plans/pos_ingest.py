@@ -20,7 +20,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.parse import blank_or_null, decimal_text, pos_timestamp, whole_number
+from ..functions.parse import decimal_text, pos_timestamp, whole_number
+from ..functions.text import strip_all
 from ..operators.dedup import keep_first
 from ..operators.paging import page
 from ..tables import Feeds
@@ -49,37 +50,62 @@ def check_header(columns) -> None:
         raise ValueError(f"missing required columns: {', '.join(missing)}")
 
 
-def _field_errors() -> list:
-    """(field, error text or null) for the nine fields of one line."""
+def _parse(rows: DataFrame) -> DataFrame:
+    """Trim each field once, parse the trimmed text, then derive one error
+    text per field (null when the field keeps its rule)."""
     c = F.col
-    txn, cashier, qty = whole_number("transaction_id"), whole_number("cashier_id"), whole_number("quantity")
-    price, disc, total = decimal_text("unit_price"), decimal_text("discount_applied"), decimal_text("total")
-
-    def number_rule(name, value, whole, check, check_msg):
-        raw = c(name)
-        chain = F.when(raw.isNull(), "is required")
-        if whole:
-            looks_numeric = decimal_text(raw).isNotNull()
-            chain = chain.when(value.isNull() & looks_numeric, "must be a whole number")
-        chain = chain.when(value.isNull(), "is not a valid number")
-        return chain.when(~check(value), check_msg)
-
-    return [
-        ("transaction_id", F.when(c("transaction_id").isNull(), "is required")
-         .when(blank_or_null("transaction_id"), "must not be blank")
-         .when(txn.isNull(), "must be a whole number")),
-        ("date", F.when(c("date").isNull(), "is required")
-         .when(pos_timestamp("date").isNull(), "is not a recognised date")),
-        ("store_id", F.when(c("store_id").isNull(), "is required")
-         .when(blank_or_null("store_id"), "must not be blank")),
-        ("cashier_id", number_rule("cashier_id", cashier, True, lambda v: v > 0, "must be a positive integer")),
-        ("product_sku", F.when(c("product_sku").isNull(), "is required")
-         .when(blank_or_null("product_sku"), "must not be blank")),
-        ("quantity", number_rule("quantity", qty, True, lambda v: v > 0, "must be greater than 0")),
-        ("unit_price", number_rule("unit_price", price, False, lambda v: v > 0, "must be greater than 0")),
-        ("discount_applied", number_rule("discount_applied", disc, False, lambda v: v >= 0, "must not be negative")),
-        ("total", number_rule("total", total, False, lambda v: v > 0, "must be greater than 0")),
-    ]
+    trimmed = rows.select(
+        "fileName", "lineNo", "receivedAt", *REQUIRED_COLUMNS,
+        *[strip_all(x).alias(f"t_{x}") for x in ("transaction_id", "store_id", "product_sku", "date")])
+    typed = trimmed.select(
+        "*",
+        whole_number("t_transaction_id", strip=False).alias("txnId"),
+        whole_number("store_id").alias("storeNum"),
+        whole_number("cashier_id").alias("cashierNum"),
+        pos_timestamp("t_date", strip=False).alias("ts"),
+        whole_number("quantity", "int").alias("qty"),
+        decimal_text("unit_price").alias("price"),
+        decimal_text("discount_applied").alias("disc"),
+        decimal_text("total").alias("tot"),
+        decimal_text("cashier_id").alias("_cashierDec"),
+        decimal_text("quantity").alias("_qtyDec"),
+    )
+
+    def required(name):
+        return F.when(c(name).isNull(), "is required")
+
+    def whole(name, value, looks, positive_msg):
+        return (required(name).when(value.isNull() & looks.isNotNull(), "must be a whole number")
+                .when(value.isNull(), "is not a valid number").when(value <= 0, positive_msg))
+
+    def number(name, value, bad, msg):
+        return required(name).when(value.isNull(), "is not a valid number").when(bad, msg)
+
+    errors = {
+        "transaction_id": required("transaction_id").when(c("t_transaction_id") == "", "must not be blank")
+        .when(c("txnId").isNull(), "must be a whole number"),
+        "date": required("date").when(c("ts").isNull(), "is not a recognised date"),
+        "store_id": required("store_id").when(c("t_store_id") == "", "must not be blank"),
+        "cashier_id": whole("cashier_id", c("cashierNum"), c("_cashierDec"), "must be a positive integer"),
+        "product_sku": required("product_sku").when(c("t_product_sku") == "", "must not be blank"),
+        "quantity": whole("quantity", c("qty"), c("_qtyDec"), "must be greater than 0"),
+        "unit_price": number("unit_price", c("price"), c("price") <= 0, "must be greater than 0"),
+        "discount_applied": number("discount_applied", c("disc"), c("disc") < 0, "must not be negative"),
+        "total": number("total", c("tot"), c("tot") <= 0, "must be greater than 0"),
+    }
+    checked = typed.select(
+        "fileName", "lineNo", "receivedAt", "transaction_id", "product_sku", "txnId", "storeNum", "cashierNum",
+        "ts", "qty", "price", "disc", "tot", *[e.alias(f"e_{f}") for f, e in errors.items()])
+    valid = None
+    for f in errors:
+        ok = c(f"e_{f}").isNull()
+        valid = ok if valid is None else valid & ok
+    field_errors = F.filter(
+        F.array(*[F.when(c(f"e_{f}").isNotNull(), F.struct(F.lit(f).alias("field"), c(f"e_{f}").alias("error")))
+                  for f in errors]), lambda x: x.isNotNull())
+    return checked.select("fileName", "lineNo", "receivedAt", "transaction_id", "product_sku", "txnId", "storeNum",
+                          "cashierNum", "ts", "qty", "price", "disc", "tot",
+                          F.when(~valid, field_errors).alias("fieldErrors"), valid.alias("lineValid"))
 
 
 def annotate_lines(rows: DataFrame, stores: DataFrame, cashiers: DataFrame, products: DataFrame) -> DataFrame:
@@ -88,20 +114,7 @@ def annotate_lines(rows: DataFrame, stores: DataFrame, cashiers: DataFrame, prod
     ``status`` is one of ``error`` (line breaks a field rule), ``store`` or
     ``cashier`` (its transaction was refused), ``sku`` (unknown product) or
     ``accepted``."""
-    errs = _field_errors()
-    parsed = rows.select(
-        "fileName", "lineNo", "receivedAt", *REQUIRED_COLUMNS,
-        whole_number("transaction_id").alias("txnId"),
-        whole_number("store_id").alias("storeNum"),
-        whole_number("cashier_id").alias("cashierNum"),
-        pos_timestamp("date").alias("ts"),
-        whole_number("quantity", "int").alias("qty"),
-        decimal_text("unit_price").alias("price"),
-        decimal_text("discount_applied").alias("disc"),
-        decimal_text("total").alias("tot"),
-        F.filter(F.array(*[F.when(e.isNotNull(), F.struct(F.lit(f).alias("field"), e.alias("error")))
-                           for f, e in errs]), lambda x: x.isNotNull()).alias("fieldErrors"),
-    ).withColumn("lineValid", F.size("fieldErrors") == 0)
+    parsed = _parse(rows)
 
     # Number valid lines within (file, transaction) and take the header from
     # the lowest valid line number; invalid lines sort into their own group.
