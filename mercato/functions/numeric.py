@@ -33,4 +33,5 @@ def plain_number(c: Column) -> Column:
     ``str(float)`` (``1234.5``, ``12.0``), never in exponent form."""
     two = F.format_string("%.2f", c)
     stripped = F.regexp_replace(two, "0$", "")
-    return F.when(c == F.floor(c), F.format_string("%.1f", c)).otherwise(stripped)
+    return F.when(c.isNull(), F.lit(None).cast("string")).when(c == F.floor(c), F.format_string("%.1f", c)) \
+        .otherwise(stripped)

@@ -1,6 +1,8 @@
 import datetime as dt
 from decimal import Decimal as Dec
 
+from pyspark.sql import functions as F
+
 from mercato.plans import marts as M
 
 SALES = ("channelName string, channelType string, lineId bigint, saleDate date, productSKU string, productName string, "
@@ -69,7 +71,12 @@ def test_chart_series_dense_and_split(spark):
     got = M.channel_chart_series(_sales(spark, rows)).collect()
     assert len(got) == 31 and got[-1]["chartDate"] == dt.date(2025, 1, 1) and got[0]["chartDate"] == dt.date(2024, 12, 2)
     d = {r["chartDate"]: (r["inStore"], r["online"]) for r in got}
-    assert d[dt.date(2024, 12, 30)] == (2.5, 2.5) and d[dt.date(2024, 12, 29)] == (0.0, 0.0)
+    # 'E-Commerce' does not contain "online": the day counts as in-store.
+    assert d[dt.date(2024, 12, 30)] == (5.0, 0.0) and d[dt.date(2024, 12, 29)] == (0.0, 0.0)
+    typed = _sales(spark, rows).withColumn("channelType", F.when(F.col("channelName") == "ONLINE", "Online Shop")
+                                           .otherwise(F.col("channelType")))
+    d = {r["chartDate"]: (r["inStore"], r["online"]) for r in M.channel_chart_series(typed).collect()}
+    assert d[dt.date(2024, 12, 30)] == (2.5, 2.5)
 
 
 def test_regional_comparison_and_export(spark, tmp_path):
