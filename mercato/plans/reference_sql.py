@@ -345,6 +345,143 @@ SELECT sourceName, row_number() OVER (PARTITION BY sourceName ORDER BY rk, recor
   runId, step, stageName, sourceTable, targetTable, rowsIn, rowsOut, qualityScore
 FROM e"""
 
+_FEEDBACK_EXTRACT_CTES = f"""{_FEEDBACK_CTES},
+cur_shoppers AS (
+  SELECT customerId, fullName, email FROM (
+    SELECT *, row_number() OVER (PARTITION BY customerId ORDER BY changedAt DESC) AS rk FROM shoppers) WHERE rk = 1),
+fb_extract AS (
+  SELECT s.responseId, s.customerId, c.fullName, c.email, s.onlineOrderId, o.shippingProvince AS province,
+    s.submissionDate, s.satisfactionScore, s.npsScore, s.productRating, s.deliveryRating,
+    coalesce({_strip('s.freeTextComments')} <> '', false) AS hasFreeText
+  FROM surveys s JOIN online_orders o ON o.onlineOrderId = s.onlineOrderId
+  LEFT JOIN cur_shoppers c ON c.customerId = s.customerId),
+fb_fact AS (
+  SELECT * FROM fb_extract
+  WHERE (satisfactionScore IS NULL OR satisfactionScore BETWEEN 1 AND 10)
+    AND (npsScore IS NULL OR npsScore BETWEEN 0 AND 10)
+    AND (productRating IS NULL OR productRating BETWEEN 1 AND 5)
+    AND (deliveryRating IS NULL OR deliveryRating BETWEEN 1 AND 5))"""
+
+FEEDBACK_EXTRACT = f"WITH {_FEEDBACK_EXTRACT_CTES}\nSELECT * FROM fb_extract"
+
+FACT_FEEDBACK = f"""WITH {_FEEDBACK_EXTRACT_CTES}
+SELECT responseId, submissionDate, customerId, province, NULL::VARCHAR AS productSKU, satisfactionScore, npsScore,
+  productRating, deliveryRating, hasFreeText FROM fb_fact"""
+
+REGIONAL_SATISFACTION_NPS = f"""WITH {_FEEDBACK_EXTRACT_CTES},
+g AS (
+  SELECT province, count(*) AS n, sum(productRating) AS sp, count(productRating) AS np, sum(deliveryRating) AS sd,
+    count(deliveryRating) AS nd, count(*) FILTER (WHERE npsScore >= 9) AS promoters,
+    count(*) FILTER (WHERE npsScore <= 6) AS detractors, count(*) FILTER (WHERE npsScore BETWEEN 7 AND 8) AS passives
+  FROM fb_fact WHERE province IS NOT NULL GROUP BY province)
+SELECT province AS regionName, n AS feedbackCount,
+  {_round_mean('(sp * nd + sd * np)', '(2 * np * nd)', 2)} AS avgSatisfaction,
+  {_round_mean('sp', 'np', 2)} AS avgProductRating, {_round_mean('sd', 'nd', 2)} AS avgDeliveryRating,
+  {_round_mean('(promoters - detractors) * 100', 'n', 1)} AS npsScore, promoters, detractors, passives,
+  coalesce((sp * nd + sd * np) < 3.5 * (2 * np * nd), false) AS belowThreshold
+FROM g"""
+
+_INVENTORY_CTES = """
+latest_stock AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY inventoryId ORDER BY recordedAt DESC, currentStockQty DESC,
+      reorderThreshold DESC, productSKU DESC) AS rk
+    FROM stock_levels WHERE recordedAt <= TIMESTAMPTZ '2025-01-01 00:00:00+00') WHERE rk = 1),
+inv_products AS (
+  SELECT productSKU, productName, categoryId FROM (
+    SELECT *, row_number() OVER (PARTITION BY productSKU ORDER BY changedAt DESC) AS rk FROM products) WHERE rk = 1),
+ref_store AS (SELECT storeId, storeName, province FROM stores ORDER BY storeId LIMIT 1),
+inv AS (
+  SELECT l.inventoryId, l.productSKU, p.productName, k.name AS categoryName, r.storeId::INTEGER AS storeId,
+    r.storeName, r.province, l.currentStockQty AS stockQuantity, l.reorderThreshold, l.lastRestockedDate,
+    (DATE '2025-01-01' - l.lastRestockedDate)::INTEGER AS daysSinceRestock,
+    l.currentStockQty < l.reorderThreshold AS isBelowReorder
+  FROM latest_stock l JOIN inv_products p ON p.productSKU = l.productSKU
+  JOIN categories k ON k.categoryId = p.categoryId CROSS JOIN ref_store r)"""
+
+INVENTORY_EXTRACT = f"WITH {_INVENTORY_CTES}\nSELECT * FROM inv"
+
+FACT_INVENTORY_SNAPSHOT = f"""WITH {_INVENTORY_CTES}
+SELECT inventoryId, DATE '2025-01-01' AS snapshotDate, productSKU, storeId,
+  coalesce(CASE WHEN {_strip('storeName')} <> '' THEN storeName END,
+           CASE WHEN {_strip('province')} <> '' THEN province END, 'unknown') AS locationLabel,
+  stockQuantity, reorderThreshold, daysSinceRestock, isBelowReorder
+FROM inv"""
+
+CATEGORY_TURNOVER = f"""WITH {SALES_CTES}, {_INVENTORY_CTES},
+sold AS (SELECT categoryName AS category, sum(quantity)::BIGINT AS unitsSold FROM fact GROUP BY 1),
+stock AS (SELECT categoryName AS category, sum(stockQuantity) AS s, count(stockQuantity) AS n FROM inv GROUP BY 1)
+SELECT category, unitsSold, {_round_mean('s', 'n', 2)} AS avgInventory,
+  {_round_mean('unitsSold * n', 's', 2)} AS turnoverRatio, 2.0::DOUBLE AS threshold,
+  coalesce(s > 0 AND unitsSold * n < 2.0 * s, false) AS belowThreshold,
+  CASE WHEN s > 0 AND unitsSold * n < 2.0 * s THEN '⚠ Below 2.0' ELSE 'OK' END AS label
+FROM sold JOIN stock USING (category)"""
+
+DAILY_REVENUE_BY_CHANNEL = f"""WITH {SALES_CTES}
+SELECT saleDate, channelName, channelType, count(*) AS transactions,
+  sum(quantity * unitPrice - discount)::DOUBLE AS dailyRevenue, sum(discount)::DOUBLE AS totalDiscount
+FROM fact WHERE saleDate >= DATE '2024-12-02' AND (orderStatus IS NULL OR lower(orderStatus) = 'completed')
+GROUP BY 1, 2, 3"""
+
+CHANNEL_SPLIT_30D = f"""WITH {SALES_CTES}
+SELECT channelType, sum(quantity * unitPrice - discount)::DOUBLE AS revenue, count(*) AS transactions
+FROM fact WHERE saleDate >= DATE '2024-12-02' AND (orderStatus IS NULL OR lower(orderStatus) = 'completed')
+GROUP BY 1"""
+
+CUSTOMER_PERFORMANCE = f"""WITH {SALES_CTES},
+cur AS (
+  SELECT customerId, fullName FROM (
+    SELECT *, row_number() OVER (PARTITION BY customerId ORDER BY changedAt DESC) AS rk FROM shoppers) WHERE rk = 1)
+SELECT f.customerId, any_value(c.fullName) AS fullName, count(*) AS transactions, sum(quantity)::BIGINT AS unitsSold,
+  sum(netAmount)::DOUBLE AS revenue, {_round_mean('sum(cents)', 'count(cents)', 0)} / 100 AS avgOrderValue
+FROM fact f LEFT JOIN cur c ON c.customerId = f.customerId WHERE f.customerId IS NOT NULL GROUP BY f.customerId"""
+
+TOP10_PRODUCTS = f"""WITH {SALES_CTES},
+g AS (
+  SELECT productName, categoryName, sum(netAmount) AS rev, sum(quantity)::BIGINT AS totalUnitsSold,
+    count(*) AS totalTransactions,
+    {_round_mean('sum((unitPrice * 100)::HUGEINT)', 'count(unitPrice)', 0)} / 100 AS avgUnitPrice
+  FROM fact GROUP BY 1, 2),
+r AS (SELECT *, rank() OVER (ORDER BY rev DESC)::INTEGER AS revenueRank FROM g)
+SELECT productName, categoryName, rev::DOUBLE AS totalRevenue, totalUnitsSold, totalTransactions, avgUnitPrice,
+  revenueRank FROM r WHERE revenueRank <= 10"""
+
+PRODUCT_SALES_VELOCITY = f"""WITH {SALES_CTES}
+SELECT productName, categoryName, sum(quantity)::BIGINT AS totalUnitsSold, count(DISTINCT saleDate) AS activeSalesDays,
+  {_round_mean('sum(quantity)', 'count(DISTINCT saleDate)', 2)} AS avgUnitsPerDay,
+  sum(netAmount)::DOUBLE AS totalRevenue
+FROM fact GROUP BY 1, 2"""
+
+DIM_PRODUCT_SCD2 = f"""
+WITH s AS (
+  SELECT DISTINCT p.productSKU, p.changedAt, {_title(_strip('p.productName'))} AS productName, k.name AS categoryName
+  FROM products p LEFT JOIN categories k ON k.categoryId = p.categoryId),
+p AS (
+  SELECT *, lag(productName) OVER w AS pn, lag(categoryName) OVER w AS pc, row_number() OVER w AS n
+  FROM s WINDOW w AS (PARTITION BY productSKU ORDER BY changedAt)),
+starts AS (
+  SELECT productSKU, changedAt::DATE AS validFrom, changedAt, productName, categoryName FROM p
+  WHERE n = 1 OR productName IS DISTINCT FROM pn OR categoryName IS DISTINCT FROM pc),
+per_day AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY productSKU, validFrom ORDER BY changedAt DESC) AS rk
+                 FROM starts) WHERE rk = 1)
+SELECT productSKU, validFrom, lead(validFrom) OVER (PARTITION BY productSKU ORDER BY validFrom) AS validTo,
+  productName, categoryName,
+  lead(validFrom) OVER (PARTITION BY productSKU ORDER BY validFrom) IS NULL AS isCurrent
+FROM per_day"""
+
+CHECK_CONSTRAINT_REJECTS = f"""WITH {SALES_CTES}, {_FEEDBACK_EXTRACT_CTES.replace(ONLINE_CTES + ",", "", 1)}
+SELECT 'factSales' AS factTable, channel || ':' || lineId AS rowId, 'quantity_positive' AS "constraint"
+FROM sales_lines WHERE province IS NOT NULL AND NOT coalesce(quantity > 0, false)
+UNION ALL
+SELECT 'factFeedback', responseId::VARCHAR, c FROM fb_extract, LATERAL (
+  SELECT unnest([CASE WHEN satisfactionScore NOT BETWEEN 1 AND 10 THEN 'satisfaction_range' END,
+                 CASE WHEN npsScore NOT BETWEEN 0 AND 10 THEN 'nps_range' END,
+                 CASE WHEN productRating NOT BETWEEN 1 AND 5 THEN 'product_rating_range' END,
+                 CASE WHEN deliveryRating NOT BETWEEN 1 AND 5 THEN 'delivery_rating_range' END]) AS c) t
+WHERE c IS NOT NULL"""
+
+
 # Query name -> reference SQL, for the jobs that have one.
 BY_QUERY = {
     "pos_csv_ingest": POS_CSV_INGEST,
@@ -371,4 +508,17 @@ BY_QUERY = {
     "stale_job_reconciliation": STALE_JOB_RECONCILIATION,
     "source_health": SOURCE_HEALTH,
     "lineage_report_by_source": LINEAGE_REPORT_BY_SOURCE,
+    "feedback_extract": FEEDBACK_EXTRACT,
+    "fact_feedback": FACT_FEEDBACK,
+    "regional_satisfaction_nps": REGIONAL_SATISFACTION_NPS,
+    "inventory_extract": INVENTORY_EXTRACT,
+    "fact_inventory_snapshot": FACT_INVENTORY_SNAPSHOT,
+    "category_turnover": CATEGORY_TURNOVER,
+    "daily_revenue_by_channel": DAILY_REVENUE_BY_CHANNEL,
+    "channel_split_30d": CHANNEL_SPLIT_30D,
+    "customer_performance": CUSTOMER_PERFORMANCE,
+    "top10_products": TOP10_PRODUCTS,
+    "product_sales_velocity": PRODUCT_SALES_VELOCITY,
+    "dim_product_scd2": DIM_PRODUCT_SCD2,
+    "check_constraint_rejects": CHECK_CONSTRAINT_REJECTS,
 }
