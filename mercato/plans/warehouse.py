@@ -71,8 +71,9 @@ def star_schema_load(f: Feeds, root: str, as_of=None, default_country: str = dim
     run = f"{root}/runs/{run_id}"
     stage = f"{run}/_stage"
 
-    # Extracts, written once: every dimension and fact below reads them.
-    sales = _write(extract.sales_lines(f), f"{stage}/sales_lines")
+    # Extracts, written once: every dimension, fact and quality table below reads them.
+    raw = _write(extract.raw_sales_lines(f), f"{stage}/raw_sales_lines")
+    sales = extract.cleanse_sales(raw)
     fb = _write(extract.feedback_extract(f, as_of), f"{stage}/feedback_extract")
     inv = _write(extract.inventory_extract(f, as_of), f"{stage}/inventory_extract")
 
@@ -101,7 +102,7 @@ def star_schema_load(f: Feeds, root: str, as_of=None, default_country: str = dim
     _write(facts.constraint_rejects(sales, fb), f"{run}/rejects")
 
     # Quality: alerts and report tables of this run.
-    srcs = quality.quality_sources(f, as_of)
+    srcs = quality.quality_sources(f, as_of, raw=raw, feedback=fb, inventory=inv)
     iqr = _write(quality.out.iqr_outliers(quality.long_values(srcs)), f"{run}/quality/outliers")
     report = _write(quality.source_report(srcs, iqr), f"{run}/quality/source_report")
     _write(quality.alerts(srcs, report, iqr), f"{run}/quality/alerts")
