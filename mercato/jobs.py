@@ -359,7 +359,3 @@ def late_row_quarantine(spark, base):
     uploads = f.pos_csv_rows.groupBy("fileName").agg(F.min("receivedAt").alias("receivedAt"))
     return late_lines(lines, uploads)
 
-
-def change_debounce_runs_batch(spark, base):
-    from .streaming.debounce import bursts_batch
-    return bursts_batch(_f(spark, base).change_events)
