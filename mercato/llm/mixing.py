@@ -122,6 +122,12 @@ def mix(docs: DataFrame, seed: int = 17) -> DataFrame:
     return out.withColumn("copies", F.coalesce(whole + F.col("_more"), F.lit(0)).cast("long")).drop("_source", "_key", "_more")
 
 
+def mixed_corpus(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` as often as the mix takes them; ``copy`` counts from 1."""
+    taken = mix(docs).filter("copies > 0")
+    return taken.select(*docs.columns, F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy"))
+
+
 def mixture(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its words, its source's words and target, and the words that the mix takes."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text", "source")

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mercato.llm.common import clean_text, read_table, small_side, stored
+from mercato.llm.common import clean_text, keyed, read_table, small_side, stored
 
 SPACE = r"[\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
@@ -218,6 +218,14 @@ def judge(docs: DataFrame) -> DataFrame:
     return judged.unionByName(failed).withColumn("kept", ~F.col("base_failed") & (F.col("distance") <= CUTOFF))
 
 
+def keep_good(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that pass the fixed limits and are no outliers."""
+    others = [F.col(c) for c in ("lang", "source") if c in docs.columns]
+    kept = judge(keyed(docs, *others)).filter("kept").select("_id", "_part").distinct()
+    named = keyed(docs, *[F.col(c).alias(f"_of_{c}") for c in docs.columns])
+    return named.join(kept, ["_id", "_part"], "left_semi").select(*[F.col(f"_of_{c}").alias(c) for c in docs.columns])
+
+
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: the counts, whether the fixed limits failed, and the verdict."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang", "source")
