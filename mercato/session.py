@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as _dt
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import Column, SparkSession
@@ -42,9 +44,13 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Jobs that must cut lineage or persist intermediate tables write below it,
-    so the files survive the loss of any executor.
+    so the files survive the loss of any executor.  In local mode all tasks run
+    on this machine, so there a new temporary folder serves if none is named.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
+    if not path and re.match(r"local(\[|$)", spark.sparkContext.master):
+        path = tempfile.mkdtemp(prefix="mercato-")
+        spark.conf.set("spark.checkpoint.dir", path)
     if not path:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
     return path.rstrip("/")
