@@ -8,9 +8,10 @@ A shingle stops once it can win no register any more.  Texts that agree in a
 band of registers are candidates, and candidates are compared in full.
 
 Texts with equal words are one from the start.  In a bucket of candidates, all
-are compared with its first document, and those that differ from it go on to the
-next round among themselves, until none is left; so no pairs within a group of
-copies are listed.  Links are then joined to classes.
+are compared with its hub, the document that shares the most buckets with others,
+as the original of many edited copies does.  Those that differ from the hub go on
+to the next round among themselves, until a round links no more documents.  So no
+pairs within a group of copies are listed.  Links are then joined to classes.
 
 Texts with fewer words than a shingle are one shingle.  Null texts and those
 without words are in a class of their own each.  A null id counts as larger than
@@ -124,17 +125,20 @@ def verified(pairs: DataFrame, docs: DataFrame, size: int, similarity: float) ->
 
 def links(signs: DataFrame, docs: DataFrame, size: int, similarity: float) -> DataFrame:
     """``member`` and ``leader`` of verified candidates among texts with different words."""
-    key = F.struct("_id", "_part")
-    buckets = signs.select(key.alias("member"), F.posexplode("bands").alias("band", "value"))
+    every = signs.select(F.struct("_id", "_part").alias("member"), F.posexplode("bands").alias("band", "value"))
+    shared = every.groupBy("band", "value").agg(F.count(F.lit(1)).alias("others")).filter("others > 1")
+    buckets = stored(every.join(shared, ["band", "value"]), "near-duplicates")
+    company = buckets.groupBy("member").agg((-F.sum("others")).alias("rank"))
+    buckets = stored(buckets.drop("others").join(company, "member"), "near-duplicates")
     found = None
     while True:
-        led = buckets.groupBy("band", "value").agg(F.min("member").alias("leader"), F.max("member").alias("last"))
-        led = led.filter("leader < last").drop("last")
+        led = buckets.groupBy("band", "value").agg(F.min(F.struct("rank", "member")).alias("first"))
+        led = led.select("band", "value", F.col("first.member").alias("leader"))
         open_pairs = stored(buckets.join(led, ["band", "value"]).filter("member != leader"), "near-duplicates")
-        if open_pairs.isEmpty():
-            return found if found is not None else open_pairs.select("member", "leader")
         near = stored(verified(open_pairs.select("member", "leader").distinct(), docs, size, similarity), "near-duplicates")
         found = near if found is None else found.unionByName(near)
+        if near.isEmpty():
+            return found
         buckets = open_pairs.join(near, ["member", "leader"], "left_anti").drop("leader")
 
 
