@@ -60,7 +60,11 @@ def cut(codes: np.ndarray, offsets: np.ndarray, size: int, piece: int) -> dict[s
 
 def fragments(docs: DataFrame, coder: Coder, size: int, piece: int) -> DataFrame:
     """``anchor``, ``content``, ``_id``, ``_part``, ``start`` and ``n`` of all
-    fragments of ``docs``, a frame from ``keyed``; written to the shared folder."""
+    fragments of ``docs`` (a frame from ``keyed``) whose anchor occurs again.
+
+    The texts are scanned twice: anchors alone are counted first, so that the
+    many fragments without a partner are never written.
+    """
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = text_bytes(batch.column("text"))
@@ -75,7 +79,18 @@ def fragments(docs: DataFrame, coder: Coder, size: int, piece: int) -> DataFrame
 
     bounded_batches(docs.sparkSession)
     schema = "anchor long, content long, _id long, _part int, start int, n int"
-    return stored(docs.select("_id", "_part", "text").mapInArrow(scan, schema), "fragments")
+    found = docs.select("_id", "_part", "text").mapInArrow(scan, schema)
+    again = found.groupBy("anchor").count().filter("count > 1").select("anchor")
+    return stored(found.join(again, "anchor"), "fragments")
+
+
+def paths_of(found: DataFrame) -> DataFrame:
+    """For each ``anchor`` and ``content``: its first occurrence as ``source``, its
+    ``last``, and whether its anchor ``branches`` into different contents."""
+    place = F.struct("_id", "_part", "start", "n")
+    paths = found.groupBy("anchor", "content").agg(F.min(place).alias("source"), F.max(place).alias("last"))
+    kinds = paths.groupBy("anchor").agg((F.count(F.lit(1)) > 1).alias("branches"))
+    return stored(paths.join(kinds, "anchor"), "fragments")
 
 
 def with_lists(docs: DataFrame, rows: DataFrame, *columns: str) -> DataFrame:

@@ -23,8 +23,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercato.llm.common import BYTE_CODES, bounded_batches, keyed, own_id, read_table, text_bytes
-from mercato.llm.fragments import covered, fragments, ranges, with_lists
+from mercato.llm.common import BYTE_CODES, bounded_batches, keyed, own_id, read_table, stored, text_bytes
+from mercato.llm.fragments import covered, fragments, paths_of, ranges, with_lists
 from mercato.llm.repeated_passages import path_edges
 
 SIZE = 100
@@ -171,18 +171,14 @@ def piece_bytes(docs: DataFrame, sources: DataFrame, size: int) -> DataFrame:
 def repeated_strings(docs: DataFrame, size: int = SIZE, piece: int = PIECE) -> DataFrame:
     """``_id``, ``_part``, ``start`` and ``n``: strings of ``size`` bytes that also start earlier."""
     found = fragments(docs, byte_codes, size, piece)
-    shared = found.groupBy("anchor").agg(F.count(F.lit(1)).alias("count"),
-                                         (F.min("content") != F.max("content")).alias("branches"))
-    shared = shared.filter("count > 1").select(F.col("anchor").alias("_anchor"), "branches")
-    busy = found.join(shared, F.col("anchor") == F.col("_anchor")).drop("_anchor")
-    place = F.struct("_id", "_part", "start", "n")
-    paths = busy.groupBy("anchor", "content").agg(F.min(place).alias("source"), F.max(place).alias("last"),
-                                                  F.first("branches").alias("branches"))
+    paths, place = paths_of(found), F.struct("_id", "_part", "start", "n")
     owned = paths.filter("source < last").select(F.col("anchor").alias("_anchor"), F.col("content").alias("_content"), "source")
     copies = found.join(owned, (F.col("anchor") == F.col("_anchor")) & (F.col("content") == F.col("_content"))).filter(
         place > F.col("source")).select("_id", "_part", "start", "n")
     branching = paths.filter("branches").select("anchor", "source.*")
-    crowds = branching.groupBy("anchor").count().filter(F.col("count") > MOST_FRAGMENTS).select("anchor")
+    crowds = stored(branching.groupBy("anchor").count().filter(F.col("count") > MOST_FRAGMENTS).select("anchor"), "fragments")
+    if crowds.isEmpty():
+        return copies.unionByName(shared_in_buckets(piece_bytes(docs, branching, size), size))
     in_buckets = shared_in_buckets(piece_bytes(docs, branching.join(crowds, "anchor", "left_anti"), size), size)
     edges = path_edges(docs, branching.join(crowds, "anchor", "left_semi"), byte_codes, size)
     first = edges.groupBy("anchor", "hash").agg(F.min(F.struct("_id", "_part", "start")).alias("first"))

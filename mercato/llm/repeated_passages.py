@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from mercato.llm.common import (BYTE_CODES, RangeHash, bounded_batches, keyed, own_id, read_table, text_bytes,
                                 word_spans)
-from mercato.llm.fragments import covered, fragments, ranges, with_lists
+from mercato.llm.fragments import covered, fragments, paths_of, ranges, with_lists
 
 SIZE = 50
 PIECE = 8
@@ -55,13 +55,8 @@ def path_edges(docs: DataFrame, paths: DataFrame, coder, size: int) -> DataFrame
 def repeated_windows(docs: DataFrame, size: int = SIZE, piece: int = PIECE) -> DataFrame:
     """``_id``, ``_part``, ``start`` and ``n``: windows that also start in a smaller document."""
     found = fragments(docs, word_codes, size, piece)
-    shared = found.groupBy("anchor").agg(F.min("_id").alias("least"), F.max("_id").alias("most"),
-                                         (F.min("content") != F.max("content")).alias("branches"))
-    shared = shared.filter("least < most").select(F.col("anchor").alias("_anchor"), "branches")
-    busy = found.join(shared, F.col("anchor") == F.col("_anchor")).drop("_anchor")
-    paths = busy.groupBy("anchor", "content").agg(
-        F.min(F.struct("_id", "_part", "start", "n")).alias("source"), F.max("_id").alias("most"), F.first("branches").alias("branches"))
-    owned = paths.filter("source._id < most").select(F.col("anchor").alias("_anchor"), F.col("content").alias("_content"),
+    paths = paths_of(found)
+    owned = paths.filter("source._id < last._id").select(F.col("anchor").alias("_anchor"), F.col("content").alias("_content"),
                                                       F.col("source._id").alias("owner"))
     copies = found.join(owned, (F.col("anchor") == F.col("_anchor")) & (F.col("content") == F.col("_content"))).filter(
         "_id > owner").select("_id", "_part", "start", "n")
