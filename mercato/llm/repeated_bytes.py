@@ -32,7 +32,7 @@ PIECE = 16
 #: Different fragments of one anchor that a bucket takes.
 MOST_FRAGMENTS = 20_000
 #: Bytes of fragments whose transform is made at once.
-BUCKET_BYTES = 2 * 2**20
+BUCKET_BYTES = 2**18
 
 
 def byte_codes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -43,12 +43,12 @@ def suffix_order(text: np.ndarray, depth: int) -> np.ndarray:
     """Suffixes of ``text`` in order of their first ``depth`` symbols at least."""
     n = len(text)
     rank, reach = text.astype(np.int64) + 1, 1
-    for _ in range(5):  # six symbols of nine bits or fewer fit one number
+    for _ in range(6):  # seven symbols of nine bits fit one number
         rank = rank * 512
         rank[:n - reach] += text[reach:].astype(np.int64) + 1
         reach += 1
     while True:
-        order = np.argsort(rank, kind="stable")
+        order = np.argsort(rank)
         ordered = rank[order]
         rank = np.empty(n, np.int64)
         rank[order] = np.cumsum(np.r_[True, ordered[1:] != ordered[:-1]])
@@ -71,18 +71,18 @@ def boundaries(text: np.ndarray, order: np.ndarray, length: int) -> np.ndarray:
     n = len(text)
     before = text[order - 1]
     source = np.argsort(before, kind="stable")
-    step = np.empty(n, np.int64)
-    step[source] = np.arange(n)
+    step = np.empty(n, np.int32)
+    step[source] = np.arange(n, dtype=np.int32)
     head = text[order]
     same_head = np.r_[False, head[1:] == head[:-1], False]
     marked = np.zeros(n + 1, bool)
     marked[[0, n]] = True
-    owner, number = np.full(n + 2, -1), 0
+    owner, number = np.full(n + 2, -1, np.int32), 0
     low, high = np.array([0]), np.array([n])
     for _ in range(length):
         sizes = high - low
         places = step[ranges(low, sizes)]
-        owners = np.repeat(np.arange(number, number + len(low)), sizes)
+        owners = np.repeat(np.arange(number, number + len(low), dtype=np.int32), sizes)
         number += len(low)
         owner[places + 1] = owners
         left = places[(owner[places] != owners) | ~same_head[places]]
@@ -131,21 +131,19 @@ def shared_in_buckets(pieces: DataFrame, size: int) -> DataFrame:
                 "_id": table.column("_id").to_numpy()[row], "_part": table.column("_part").to_numpy()[row],
                 "start": start.astype(np.int32), "n": n.astype(np.int32)})
 
-        held, weight = [], 0
+        held = None
         for batch in batches:
-            held.append(batch)
-            weight += batch.nbytes
-            if weight < BUCKET_BYTES:
-                continue
-            table = pa.Table.from_batches(held).combine_chunks()
-            anchors = table.column("anchor").to_numpy()
-            ends = int(np.searchsorted(anchors, anchors[-1]))  # the last anchor may go on in the next batch
-            if ends:
-                yield result(table.slice(0, ends).combine_chunks())
-            held = table.slice(ends).combine_chunks().to_batches()
-            weight = sum(b.nbytes for b in held) if ends else 0
-        if held:
-            yield result(pa.Table.from_batches(held).combine_chunks())
+            table = pa.Table.from_batches([batch] if held is None else [*held.to_batches(), batch]).combine_chunks()
+            anchors, sizes = table.column("anchor").to_numpy(), text_bytes(table.column("bytes"))[1]
+            changes, begin = np.r_[0, np.flatnonzero(np.diff(anchors)) + 1], 0
+            # the last anchor may go on in the next batch
+            while begin < changes[-1]:
+                end = changes[min(np.searchsorted(sizes[changes], sizes[begin] + BUCKET_BYTES), len(changes) - 1)]
+                yield result(table.slice(begin, end - begin).combine_chunks())
+                begin = end
+            held = table.slice(begin)
+        if held is not None:
+            yield result(held.combine_chunks())
 
     ordered = pieces.repartition("anchor").sortWithinPartitions("anchor", "_id", "_part", "start")
     return ordered.mapInArrow(search, "_id long, _part int, start int, n int")
