@@ -124,8 +124,11 @@ def mix(docs: DataFrame, seed: int = 17) -> DataFrame:
 
 def mixed_corpus(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` as often as the mix takes them; ``copy`` counts from 1."""
-    taken = mix(docs).filter("copies > 0")
-    return taken.select(*docs.columns, F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy"))
+    source = F.col("source") if "source" in docs.columns else F.lit(None).cast("string")
+    packed = docs.select("doc_id", "text", source.alias("source"), F.struct(*docs.columns).alias("_row"))
+    copies = F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))
+    return mix(packed).filter("copies > 0").select("_row", copies.alias("copy")).select(
+        *[F.col("_row")[c].alias(c) for c in docs.columns if c != "copy"], "copy")
 
 
 def mixture(spark: SparkSession, folder: str) -> DataFrame:

@@ -119,6 +119,8 @@ def shared_in_buckets(pieces: DataFrame, size: int) -> DataFrame:
     earlier, among pieces with the same anchor."""
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def result(table: pa.Table) -> pa.RecordBatch:
+            keys = np.stack([table.column(c).to_numpy() for c in ("anchor", "_id", "_part", "start")])
+            table = table.filter(pa.array(np.r_[True, (keys[:, 1:] != keys[:, :-1]).any(axis=0)]))  # repeated rows
             data, offsets = text_bytes(table.column("bytes"))
             at = later_windows([data[a:b] for a, b in zip(offsets[:-1], offsets[1:])], size)
             begins = offsets[:-1] + np.arange(len(offsets) - 1)

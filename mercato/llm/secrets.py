@@ -156,8 +156,9 @@ def redact_secrets(docs: DataFrame, mark: str = "[SECRET]") -> DataFrame:
 
     cleaned = F.aggregate(F.col("secret_spans"), F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), add,
                           lambda done: F.concat(done["out"], text.substr(done["at"] + 1, F.length(text))))
-    return (find_secrets(docs).withColumn("text", F.when(F.size("secret_spans") > 0, cleaned).otherwise(text))
-            .drop("secret_spans"))
+    found = find_secrets(docs.select("text", F.struct(*docs.columns).alias("_row")))
+    clean = F.when(F.size("secret_spans") > 0, cleaned).otherwise(text)
+    return found.select(*[clean.alias(c) if c == "text" else F.col("_row")[c].alias(c) for c in docs.columns])
 
 
 def joined_spans(spans: Column) -> Column:
