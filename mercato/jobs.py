@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from .plans import dims, extract, facts, feedback_ingest as fbi, joblog, lineage, marts, online_ingest as oi, pos_ingest as pi
 from .plans import quality, report, warehouse
 from .session import run_dir
+from .sources import pos_csv
 from .tables import Feeds, feeds
 
 
@@ -359,3 +360,32 @@ def late_row_quarantine(spark, base):
     uploads = f.pos_csv_rows.groupBy("fileName").agg(F.min("receivedAt").alias("receivedAt"))
     return late_lines(lines, uploads)
 
+
+
+def pos_upload_read(spark, base):
+    return pos_csv.data_lines(_f(spark, base).csv_uploads)
+
+
+def pos_upload_preview(spark, base):
+    return pos_csv.preview(_f(spark, base).csv_uploads)
+
+
+def online_page_counters(spark, base):
+    return oi.page_counters(_f(spark, base).order_pages)
+
+
+def dim_product_scd2_merge(spark, base, first_load="2023-12-01", as_of=None):
+    """Apply the catalog to the dimension of ``first_load``, store the result for the
+    next run, and make sure that the same batch changes nothing more."""
+    f, path = _f(spark, base), run_dir(spark, "dim-product")
+    first = dims.product_versions(f.products.filter(F.col("changedAt") < F.lit(first_load).cast("timestamp")), f.categories)
+    dims.merge_product_batch(first, f.products, f.categories, as_of).write.parquet(path)
+    merged = spark.read.parquet(path)
+    again = dims.merge_product_batch(merged, f.products, f.categories, as_of)
+    if not again.exceptAll(merged).isEmpty() or not merged.exceptAll(again).isEmpty():
+        raise RuntimeError("the product dimension changed when the same batch was applied again")
+    return merged
+
+
+def rows_loaded_log(spark, base):
+    return warehouse.rows_loaded(_f(spark, base).run_manifests)

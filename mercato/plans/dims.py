@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.calendar import calendar_parts
 from ..functions.text import python_title, strip_all
-from ..operators.scd2 import scd2_versions
+from ..operators.scd2 import scd2_merge, scd2_versions
 from ..session import as_of_date
 from ..tables import Feeds
 from .extract import feedback_extract, sales_lines
@@ -45,6 +45,13 @@ def dim_product_scd2(f: Feeds) -> DataFrame:
     return product_versions(f.products, f.categories)
 
 
+def merge_product_batch(existing: DataFrame, products: DataFrame, categories: DataFrame, as_of=None) -> DataFrame:
+    """The product dimension after the catalog's latest states are applied to ``existing``."""
+    tracked = ["productName", "categoryName"]
+    batch = product_versions(products, categories).filter("isCurrent").select("productSKU", *tracked)
+    return scd2_merge(existing, batch, "productSKU", tracked, as_of_date(as_of))
+
+
 def customer_versions(shoppers: DataFrame) -> DataFrame:
     """Type-2 customer dimension: a version per change of name, email or active flag."""
     return scd2_versions(shoppers, "customerId", ["fullName", "email", "isActive"])

@@ -282,7 +282,8 @@ def write_single_csv(rows: DataFrame, path: str) -> str:
     returns the folder holding the part file.  The rows are regional
     aggregates (one per province), so one writer task suffices."""
     (rows.coalesce(1).write.mode("overwrite").option("header", True).option("encoding", "UTF-8")
-     .option("nullValue", "").option("emptyValue", "").csv(path))
+     .option("nullValue", "").option("emptyValue", "")
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
     return path
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from ..functions.parse import blank_or_null, decimal_text, iso_timestamp, whole_number
 from ..operators.dedup import keep_first
 from ..tables import Feeds
+from .pos_ingest import MAX_AMOUNT
 
 ORDER_FIELDS = ("onlineOrderId", "customerId", "orderDatetime", "shippingProvince", "orderStatus", "paymentMethod")
 LINE_FIELDS = ("lineId", "onlineOrderId", "productSKU", "quantity", "unitPrice", "discountApplied", "totalAmount")
@@ -98,7 +99,8 @@ def order_lines(valid: DataFrame) -> DataFrame:
         decimal_text("totalAmount").alias("_total"),
     )
     ok = (F.col("_present") & (F.col("lineId") > 0) & (F.col("quantity") > 0) & F.col("onlineOrderId").isNotNull()
-          & (F.col("_price") > 0) & (F.col("_disc") >= 0) & (F.col("_total") > 0))
+          & (F.col("_price") > 0) & (F.col("_disc") >= 0) & (F.col("_total") > 0)
+          & (F.greatest("_price", "_disc", "_total") <= F.lit(MAX_AMOUNT).cast("decimal(10,2)")))
     kept = parsed.filter(ok).select(
         *ORDER_SEQ, "linePos", "lineId", "onlineOrderId", "productSKU", "quantity",
         F.col("_price").cast("decimal(10,2)").alias("unitPrice"),
@@ -132,10 +134,10 @@ def inferred_products(f: Feeds) -> DataFrame:
 
 
 def page_counters(pages: DataFrame) -> DataFrame:
-    """Per fetched page: orders processed (valid) and orders in error, as the job log counts them."""
-    o = flatten_orders(pages)
-    v = valid_orders(pages).select("pollId", "page", "orderPos", F.lit(True).alias("_ok"))
-    j = o.join(v, ["pollId", "page", "orderPos"], "left")
-    return j.groupBy("pollId", "page").agg(
-        F.count_if(F.col("_ok").isNotNull()).alias("processed"),
-        F.count_if(F.col("_ok").isNull()).alias("errors"))
+    """Per fetched page: its orders, those that are valid and those in error, as the job log counts them."""
+    valid = valid_orders(pages).groupBy("pollId", "page").agg(F.count(F.lit(1)).alias("validOrders"))
+    sizes = pages.groupBy("pollId", "page").agg(F.sum(F.coalesce(F.size("data"), F.lit(0))).alias("_size"))
+    orders = F.greatest("_size", F.lit(0)).cast("bigint")
+    ok = F.coalesce("validOrders", F.lit(0)).cast("bigint")
+    return sizes.join(valid, ["pollId", "page"], "left").select(
+        "pollId", "page", orders.alias("pageOrders"), ok.alias("validOrders"), (orders - ok).alias("errorOrders"))

@@ -31,6 +31,9 @@ REQUIRED_COLUMNS = (
     "quantity", "unit_price", "discount_applied", "total",
 )
 
+# The largest amount that a staging table holds.
+MAX_AMOUNT = "99999999.99"
+
 # Upload order: files are applied by upload time, then by name.
 FILE_ORDER = ("receivedAt", "fileName")
 
@@ -81,17 +84,21 @@ def _parse(rows: DataFrame) -> DataFrame:
     def number(name, value, bad, msg):
         return required(name).when(value.isNull(), "is not a valid number").when(bad, msg)
 
+    largest_id, largest_amount = F.lit((2**63 - 1) // 1000 - 1), F.lit(MAX_AMOUNT).cast("decimal(10,2)")
     errors = {
         "transaction_id": required("transaction_id").when(c("t_transaction_id") == "", "must not be blank")
-        .when(c("txnId").isNull(), "must be a whole number"),
+        .when(c("txnId").isNull(), "must be a whole number").when(c("txnId") > largest_id, "is too large"),
         "date": required("date").when(c("ts").isNull(), "is not a recognised date"),
         "store_id": required("store_id").when(c("t_store_id") == "", "must not be blank"),
         "cashier_id": whole("cashier_id", c("cashierNum"), c("_cashierDec"), "must be a positive integer"),
         "product_sku": required("product_sku").when(c("t_product_sku") == "", "must not be blank"),
         "quantity": whole("quantity", c("qty"), c("_qtyDec"), "must be greater than 0"),
-        "unit_price": number("unit_price", c("price"), c("price") <= 0, "must be greater than 0"),
-        "discount_applied": number("discount_applied", c("disc"), c("disc") < 0, "must not be negative"),
-        "total": number("total", c("tot"), c("tot") <= 0, "must be greater than 0"),
+        "unit_price": number("unit_price", c("price"), c("price") <= 0, "must be greater than 0")
+        .when(c("price") > largest_amount, "is too large"),
+        "discount_applied": number("discount_applied", c("disc"), c("disc") < 0, "must not be negative")
+        .when(c("disc") > largest_amount, "is too large"),
+        "total": number("total", c("tot"), c("tot") <= 0, "must be greater than 0")
+        .when(c("tot") > largest_amount, "is too large"),
     }
     checked = typed.select(
         "fileName", "lineNo", "receivedAt", "transaction_id", "product_sku", "txnId", "storeNum", "cashierNum",

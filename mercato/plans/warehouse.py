@@ -20,7 +20,8 @@ import datetime as _dt
 import json
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -55,11 +56,24 @@ def _write(df: DataFrame, path: str, partition_by: str | None = None) -> DataFra
     return df.sparkSession.read.parquet(path)
 
 
+def rows_loaded(manifests: DataFrame) -> DataFrame:
+    """Rows loaded per published run and table; of a run published more than once, the last attempt counts."""
+    published = manifests.filter(F.col("publishedAt").isNotNull()).distinct()
+    last = published.withColumn("_last", F.max("attempt").over(Window.partitionBy("runId"))).filter("attempt = _last")
+    always = F.array(*[F.struct(F.lit(t).alias("tableName"), F.lit(0).cast("bigint").alias("rowsLoaded")) for t in TABLES])
+    entries = last.select("runId", "publishedAt", F.explode(F.concat(always, F.coalesce("tables", always))).alias("t"))
+    return (entries.filter(F.col("t.tableName").isNotNull())
+            .groupBy("runId", F.col("t.tableName").alias("tableName"))
+            .agg(F.sum(F.coalesce("t.rowsLoaded", F.lit(0))).alias("rowsLoaded"), F.max("publishedAt").alias("publishedAt")))
+
+
 def latest_run(spark: SparkSession, root: str) -> str | None:
     """Folder of the latest published run, or None."""
     try:
-        m = spark.read.json(f"{root}/_published")
-    except Exception:
+        m = spark.read.option("recursiveFileLookup", True).json(f"{root}/_published")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     row = m.orderBy(F.col("publishedAt").desc()).limit(1).collect()
     return row[0]["runDir"] if row else None

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 FEED_TABLES = (
     "stores", "cashiers", "categories", "products", "shoppers", "pos_csv_rows",
     "order_pages", "survey_responses", "stock_levels", "ingest_jobs",
-    "change_events", "lineage_log",
+    "change_events", "lineage_log", "csv_uploads", "run_manifests",
 )
 
 

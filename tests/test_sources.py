@@ -5,7 +5,10 @@ from mercato.sources import feedback_feed, order_feed, pos_csv
 from mercato.tables import Feeds
 
 
-def test_csv_uploads_header_any_order(spark, tmp_path):
+HEADER = "transaction_id,date,store_id,cashier_id,product_sku,quantity,unit_price,discount_applied,total"
+
+
+def test_csv_files_feed_the_ingest(spark, tmp_path):
     d = tmp_path / "uploads"
     d.mkdir()
     # Made-up uploads: reordered header with an extra column, and one lacking columns.
@@ -14,14 +17,11 @@ def test_csv_uploads_header_any_order(spark, tmp_path):
         "1,10,2024-03-01,11,PROD-0000001,2,1.50,0.00,3.00,x\n"
         "1,10,2024-03-01,11,PROD-0000001,1,,0.00,3.00,x\n", encoding="utf-8")
     (d / "b.csv").write_text("transaction_id,date\n1,2024-01-01\n", encoding="utf-8")
-    rows, refused = pos_csv.read_uploads(spark, str(d))
+    rows = pos_csv.read_uploads(spark, str(d))
     got = sorted((r["lineNo"], r["store_id"], r["unit_price"]) for r in rows.collect())
     assert got == [(2, "1", "1.50"), (3, "1", None)]
-    miss = refused.collect()
-    assert len(miss) == 1 and miss[0]["fileName"].endswith("b.csv") and "store_id" in miss[0]["missing"]
-    prev = {r["fileName"].split("/")[-1]: r for r in pos_csv.preview(spark, str(d)).collect()}
-    assert prev["a.csv"]["header"][0] == "store_id" and len(prev["a.csv"]["firstLines"]) == 2
-    # The rows feed the ingest plan directly.
+    refused = pos_csv.refused_uploads(pos_csv.read_files(spark, str(d))).collect()
+    assert len(refused) == 1 and "store_id" in refused[0]["missing"]
     stores = spark.createDataFrame([(1, "S", "N")], "storeId bigint, storeName string, province string")
     cashiers = spark.createDataFrame([(11, 1, "A", 1)], "cashierId bigint, storeId bigint, fullName string, userId bigint")
     products = spark.createDataFrame([("PROD-0000001", "bag", 1, None)],
@@ -30,6 +30,27 @@ def test_csv_uploads_header_any_order(spark, tmp_path):
     assert [r["lineId"] for r in pos_ingest.pos_csv_ingest(f).collect()] == [10001]
 
 
+def test_upload_lines():
+    line = "1,d,1,2,P,1,2.00,0.00,2.00"
+    wide = ",".join(f"x{i}" for i in range(80))
+    assert pos_csv.read_upload(f"{wide},{HEADER}\n{',' * 80}{line}")[2] == [line.split(",")]
+    assert pos_csv.read_upload(f'\ufeff{HEADER}\r\n\r\n  \n"a ""b"",\r\nc",d"e"\r\n')[2] == [
+        ['a "b",\r\nc', 'd"e"', *[None] * 7]]
+    assert pos_csv.read_upload(None)[0] == pos_csv.read_upload("\n \n")[0] == "has no header"
+    assert pos_csv.read_upload(f'{HEADER}\n"open,\n{line}')[0] == "ends inside quotes"
+    assert pos_csv.read_upload(f"{HEADER}\n{line},more")[0] == "has a line with more fields than the header"
+    assert pos_csv.read_upload(HEADER.replace("total", "sum"))[:2] == ("lacks required columns", ["total"])
+    assert pos_csv.read_upload(HEADER) == (None, [], [])
+
+
+def test_upload_preview(spark):
+    rows = spark.createDataFrame([(1, f'{HEADER.upper()}, "Extra" \n\n1,"a,b",c\r\n  \n'), (2, "")], "uploadId bigint, content string")
+    got = {r["uploadId"]: r for r in pos_csv.preview(rows).collect()}
+    assert got[1]["headers"] == [*HEADER.split(","), "extra"] and got[1]["missingColumns"] == []
+    assert got[1]["previewRows"] == [["1", "a", "b", "c"], [""]] and got[1]["dataLines"] == 2
+    assert got[2]["headers"] == [""] and len(got[2]["missingColumns"]) == 9 and got[2]["previewRows"] == []
+
+
 def test_order_pages_and_deliveries(spark, tmp_path):
     root = tmp_path / "pages" / "pollId=7"
     root.mkdir(parents=True)
