@@ -105,8 +105,8 @@ def signed(docs: DataFrame, size: int) -> DataFrame:
         sign, "_id long, _part int, same long, too long, bands array<long>"), "near-duplicates")
 
 
-def verified(pairs: DataFrame, docs: DataFrame, size: int, similarity: float) -> DataFrame:
-    """The ``pairs`` (``member``, ``leader``) whose texts are similar enough."""
+def verified(pairs: DataFrame, texts: DataFrame, size: int, similarity: float) -> DataFrame:
+    """The ``pairs`` (``member``, ``leader``) whose ``texts`` (``key``, ``text``) are similar enough."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sides = []
@@ -117,7 +117,6 @@ def verified(pairs: DataFrame, docs: DataFrame, size: int, similarity: float) ->
                     for i in range(batch.num_rows)]
             yield batch.select(["member", "leader"]).filter(pa.array(near, pa.bool_()))
 
-    texts = docs.select(F.struct("_id", "_part").alias("key"), "text").dropDuplicates(["key"])
     both = pairs.join(texts, F.col("member") == F.col("key")).drop("key").join(
         texts.withColumnRenamed("text", "other"), F.col("leader") == F.col("key")).drop("key")
     return both.mapInArrow(compare, pairs.select("member", "leader").schema)
@@ -130,12 +129,15 @@ def links(signs: DataFrame, docs: DataFrame, size: int, similarity: float) -> Da
     buckets = stored(every.join(shared, ["band", "value"]), "near-duplicates")
     company = buckets.groupBy("member").agg((-F.sum("others")).alias("rank"))
     buckets = stored(buckets.drop("others").join(company, "member"), "near-duplicates")
+    keys = buckets.select(F.col("member").alias("key")).distinct()
+    texts = stored(docs.select(F.struct("_id", "_part").alias("key"), "text").join(keys, "key", "left_semi")
+                   .dropDuplicates(["key"]), "near-duplicates")
     found = None
     while True:
         led = buckets.groupBy("band", "value").agg(F.min(F.struct("rank", "member")).alias("first"))
         led = led.select("band", "value", F.col("first.member").alias("leader"))
         open_pairs = stored(buckets.join(led, ["band", "value"]).filter("member != leader"), "near-duplicates")
-        near = stored(verified(open_pairs.select("member", "leader").distinct(), docs, size, similarity), "near-duplicates")
+        near = stored(verified(open_pairs.select("member", "leader").distinct(), texts, size, similarity), "near-duplicates")
         found = near if found is None else found.unionByName(near)
         if near.isEmpty():
             return found
