@@ -88,7 +88,7 @@ def channel_chart_series(sales: DataFrame, as_of=None, statuses: Sequence[str] =
     """31 dense days ending at the run date; in-store and online revenue per day."""
     d = as_of_date(as_of)
     recent = sales.filter((F.col("saleDate") >= F.date_sub(d, 30)) & _completed(statuses))
-    online = F.lower("channelType").contains("online")
+    online = F.lower(F.concat_ws("\n", "channelName", "channelType")).contains("online")
     per_day = recent.groupBy("saleDate").agg(
         F.sum(F.when(~online, F.col("quantity") * F.col("unitPrice") - F.col("discount"))).alias("_in"),
         F.sum(F.when(online, F.col("quantity") * F.col("unitPrice") - F.col("discount"))).alias("_on"))
