@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .plans import dims, extract, facts, feedback_ingest as fbi, joblog, lineage, marts, online_ingest as oi, pos_ingest as pi
-from .plans import quality, report, warehouse
+from .plans import quality, report, sales_analysis, staging, warehouse
 from .session import run_dir
 from .sources import pos_csv
 from .tables import Feeds, feeds
@@ -79,6 +79,14 @@ def feedback_ingest_summary(spark, base):
     return fbi.feedback_ingest_summary(_f(spark, base))
 
 
+def staging_load(spark, base, as_of=None):
+    return staging.staging_load(_f(spark, base), run_dir(spark, "staging"), as_of)
+
+
+def feed_reconciliation(spark, base):
+    return staging.feed_reconciliation(_f(spark, base), run_dir(spark, "reconciliation"))
+
+
 # ------------------------------------------------------------- extracts
 
 def sales_lines(spark, base):
@@ -253,6 +261,28 @@ def filter_value_lists(spark, base):
     return marts.filter_value_lists(dims.dim_geography(f), dims.dim_product_scd2(f))
 
 
+def customer_cohorts(spark, base):
+    return sales_analysis.customer_cohorts(_sales(_f(spark, base)))
+
+
+def product_pairs(spark, base):
+    return sales_analysis.product_pairs(_sales(_f(spark, base)))
+
+
+def product_version_sales(spark, base):
+    f = _f(spark, base)
+    return sales_analysis.product_version_sales(_sales(f), dims.dim_product_scd2(f))
+
+
+def reorder_plan(spark, base, as_of=None):
+    f = _f(spark, base)
+    return sales_analysis.reorder_plan(_sales(f), extract.inventory_extract(f, as_of), as_of)
+
+
+def filtered_dashboard(spark, base, date_from=None, date_to=None):
+    return sales_analysis.filtered_dashboard(_sales(_f(spark, base)), date_from, date_to)
+
+
 # -------------------------------------------------------------- quality
 
 def quality_row_scores(spark, base):

@@ -46,18 +46,22 @@ def order_feed_flatten(f: Feeds) -> DataFrame:
     )
 
 
-def valid_orders(pages: DataFrame) -> DataFrame:
-    """Occurrences of orders that pass validation, with parsed id and time."""
+def _parsed_orders(pages: DataFrame) -> tuple[DataFrame, F.Column]:
+    """Every fetched order with parsed id and time, and the condition that it is valid."""
     o = flatten_orders(pages)
     present = None
     for c in ORDER_FIELDS:
         ok = ~blank_or_null(c)
         present = ok if present is None else present & ok
-    oid = whole_number("onlineOrderId")
-    ts = iso_timestamp("orderDatetime")
-    return (o.withColumn("orderId", oid).withColumn("orderTs", ts)
-            .filter(present & (F.col("orderId") > 0) & F.col("orderTs").isNotNull()
-                    & (F.col("orderTs") <= F.col("fetchedAt"))))
+    parsed = o.withColumn("orderId", whole_number("onlineOrderId")).withColumn("orderTs", iso_timestamp("orderDatetime"))
+    return parsed, (present & (F.col("orderId") > 0) & F.col("orderTs").isNotNull()
+                    & (F.col("orderTs") <= F.col("fetchedAt")))
+
+
+def valid_orders(pages: DataFrame) -> DataFrame:
+    """Occurrences of orders that pass validation, with parsed id and time."""
+    parsed, valid = _parsed_orders(pages)
+    return parsed.filter(valid)
 
 
 def upsert_orders(valid: DataFrame) -> DataFrame:
@@ -80,16 +84,16 @@ def online_order_ingest(f: Feeds) -> DataFrame:
     return upsert_orders(valid_orders(f.order_pages))
 
 
-def order_lines(valid: DataFrame) -> DataFrame:
-    """Staging lines: valid lines of valid orders, first occurrence per lineId."""
-    ln = valid.select(*ORDER_SEQ, F.posexplode("lines").alias("linePos", "l")).select(
-        *ORDER_SEQ, "linePos", *[F.col("l")[c].alias(c) for c in LINE_FIELDS])
+def _parsed_lines(orders: DataFrame, *more: str) -> tuple[DataFrame, F.Column]:
+    """Every line of ``orders`` with parsed fields, and the condition that it is valid."""
+    ln = orders.select(*ORDER_SEQ, *more, F.posexplode("lines").alias("linePos", "l")).select(
+        *ORDER_SEQ, *more, "linePos", *[F.col("l")[c].alias(c) for c in LINE_FIELDS])
     present = None
     for c in LINE_FIELDS:
         ok = ~blank_or_null(c)
         present = ok if present is None else present & ok
     parsed = ln.select(
-        *ORDER_SEQ, "linePos", present.alias("_present"),
+        *ORDER_SEQ, *more, "linePos", present.alias("_present"),
         whole_number("lineId").alias("lineId"),
         whole_number("onlineOrderId").alias("onlineOrderId"),
         F.col("productSKU"),
@@ -101,6 +105,20 @@ def order_lines(valid: DataFrame) -> DataFrame:
     ok = (F.col("_present") & (F.col("lineId") > 0) & (F.col("quantity") > 0) & F.col("onlineOrderId").isNotNull()
           & (F.col("_price") > 0) & (F.col("_disc") >= 0) & (F.col("_total") > 0)
           & (F.greatest("_price", "_disc", "_total") <= F.lit(MAX_AMOUNT).cast("decimal(10,2)")))
+    return parsed, ok
+
+
+def judged_lines(pages: DataFrame) -> DataFrame:
+    """Every fetched order line with its ids, and whether its order and the line itself are valid."""
+    orders, valid = _parsed_orders(pages)
+    lines, ok = _parsed_lines(orders.withColumn("orderValid", F.coalesce(valid, F.lit(False))), "orderValid")
+    return lines.select(*ORDER_SEQ, "linePos", "lineId", "onlineOrderId", "productSKU", "orderValid",
+                        F.coalesce(ok, F.lit(False)).alias("lineValid"))
+
+
+def order_lines(valid: DataFrame) -> DataFrame:
+    """Staging lines: valid lines of valid orders, first occurrence per lineId."""
+    parsed, ok = _parsed_lines(valid)
     kept = parsed.filter(ok).select(
         *ORDER_SEQ, "linePos", "lineId", "onlineOrderId", "productSKU", "quantity",
         F.col("_price").cast("decimal(10,2)").alias("unitPrice"),
