@@ -371,6 +371,10 @@ def star_schema_load(spark, base):
     return warehouse.star_schema_load(_f(spark, base), run_dir(spark, "warehouse"))
 
 
+def run_lineage(spark, base, as_of=None):
+    return warehouse.run_lineage(_f(spark, base), run_dir(spark, "run-lineage"), as_of)
+
+
 def warehouse_watermark(spark, base):
     return warehouse.warehouse_watermark(_f(spark, base))
 

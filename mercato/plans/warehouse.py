@@ -29,6 +29,7 @@ from ..operators.dedup import keep_last
 from ..session import as_of_date
 from ..tables import Feeds
 from . import dims, extract, facts, lineage, quality
+from .report import build_report, write_markdown
 
 FACT_KEY = ("channelName", "lineId")
 
@@ -119,19 +120,22 @@ def star_schema_load(f: Feeds, root: str, as_of=None, default_country: str = dim
     srcs = quality.quality_sources(f, as_of, raw=raw, feedback=fb, inventory=inv)
     iqr = _write(quality.out.iqr_outliers(quality.long_values(srcs)), f"{run}/quality/outliers")
     report = _write(quality.source_report(srcs, iqr), f"{run}/quality/source_report")
-    _write(quality.alerts(srcs, report, iqr), f"{run}/quality/alerts")
-    _write(quality.rates(srcs), f"{run}/quality/rule_rates")
+    alerts = _write(quality.alerts(srcs, report, iqr), f"{run}/quality/alerts")
+    rates = _write(quality.rates(srcs), f"{run}/quality/rule_rates")
 
-    # Lineage of this run: one event per table written.
+    # Lineage of this run: one event per table written.  Facts are loaded from extracts and may drop rows.
+    arrived = counts | {"factSales": raw.count(), "factFeedback": fb.count(), "factInventorySnapshot": inv.count()}
     now = _dt.datetime.now(_dt.timezone.utc)
     events = spark.createDataFrame(
-        [(run_id, i + 1, "load", "warehouse", "staging", name, "staging", "warehouse", counts[name], counts[name],
+        [(run_id, i + 1, "load", "warehouse", "staging", name, "staging", "warehouse", arrived[name], counts[name],
           None, [], now) for i, name in enumerate(TABLES)],
         "runId string, step int, stage string, dataSource string, sourceTable string, targetTable string, "
         "sourceDb string, targetDb string, rowsIn bigint, rowsOut bigint, qualityScore double, "
         "transformations array<string>, recordedAt timestamp")
     lineage.write_event_log(events, f"{run}/lineage/events")
-    lineage.write_report(lineage.report_by_source(events), f"{run}/lineage/report")
+    journey = lineage.report_by_source(events)
+    lineage.write_report(journey, f"{run}/lineage/report")
+    write_markdown(build_report(report, rates, alerts, iqr, journey), f"{run}/quality/report")
 
     # Publish: the manifest is written last; readers follow the latest one.
     manifest = spark.createDataFrame([(run_id, run, now, json.dumps(counts))],
@@ -140,6 +144,25 @@ def star_schema_load(f: Feeds, root: str, as_of=None, default_country: str = dim
     return spark.createDataFrame([(k, int(counts[k])) for k in TABLES], "tableName string, rowsLoaded bigint")
 
 
+def run_lineage(f: Feeds, root: str, as_of=None) -> DataFrame:
+    """Rows in, out and dropped by every step of one run, per data source.
+
+    The events are appended to the lineage log below ``root`` with run id and time."""
+    run_id = uuid.uuid4().hex[:12]
+    raw = _write(extract.raw_sales_lines(f), f"{root}/{run_id}/raw_sales_lines")
+    fb = _write(extract.feedback_extract(f, as_of), f"{root}/{run_id}/feedback_extract")
+    inv = _write(extract.inventory_extract(f, as_of), f"{root}/{run_id}/inventory_extract")
+    sales = facts.fact_sales_from(extract.cleanse_sales(raw))
+    loaded = {"posTransactions": sales.filter("channelName = 'POS'"), "onlineOrders": sales.filter("channelName = 'Online'"),
+              "feedback": facts.fact_feedback_from(fb), "inventory": facts.inventory_fact_from(inv, as_of)}
+    events = lineage.step_events(quality.source_scores(quality.quality_sources(f, as_of, raw, fb, inv)), loaded)
+    events = events.withColumns({"runId": F.lit(run_id), "recordedAt": F.current_timestamp()})
+    events.write.mode("append").json(f"{root}/lineage")
+    schema = events.schema
+    log = f.spark.read.schema(schema).json(f"{root}/lineage")
+    return log.filter(F.col("runId") == run_id).drop("runId", "recordedAt")
+
+
 def watermark(sales_fact: DataFrame, feedback_fact: DataFrame, inventory_fact: DataFrame,
               dates: DataFrame) -> DataFrame:
     """Latest dimension date referenced by any fact (null when none is)."""
