@@ -5,7 +5,8 @@ such edges; equal fragments are one path with many sources, joined by anchor and
 content.  Where all fragments of an anchor are equal, the path does not branch,
 and its smallest document owns all its edges.  Where they differ, one source of
 each path is looked up again by its coordinates, and its edges are compared one
-by one.  The cost follows the distinct text, not the number of copies.
+by one; what holds for them holds wherever the path occurs in the source's
+document.  The cost follows the distinct text, not the number of copies.
 
 A null text has no words; texts with fewer words than a window stay whole.  A
 null id counts as larger than any other.  Repeated rows are one document.
@@ -34,8 +35,9 @@ def word_codes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return RangeHash(BYTE_CODES[data]).of(starts, ends), rows
 
 
-def path_edges(docs: DataFrame, paths: DataFrame, coder, size: int) -> DataFrame:
-    """Every window of the given fragments: ``anchor``, ``hash``, ``_id``, ``_part``, ``start``."""
+def path_edges(docs: DataFrame, paths: DataFrame, coder, size: int, *more: str) -> DataFrame:
+    """Every window of the given fragments: ``anchor``, ``hash``, ``_id``, ``_part``,
+    ``start``, and ``more``, further numbers of its fragment."""
     def edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
@@ -46,10 +48,12 @@ def path_edges(docs: DataFrame, paths: DataFrame, coder, size: int) -> DataFrame
                 yield pa.RecordBatch.from_pydict({
                     "anchor": np.repeat(anchors, n), "hash": RangeHash(codes).of(at, at + size).view(np.int64),
                     "_id": np.repeat(one.column("_id").to_numpy(), len(at)),
-                    "_part": np.repeat(one.column("_part").to_numpy(), len(at)), "start": at.astype(np.int32)})
+                    "_part": np.repeat(one.column("_part").to_numpy(), len(at)), "start": at.astype(np.int32),
+                    **{c: np.repeat(one.column(c)[0].values.to_numpy(), n) for c in more}})
 
-    wanted = with_lists(docs, paths, "start", "n", "anchor").filter(F.col("start").isNotNull())
-    return wanted.mapInArrow(edges, "anchor long, hash long, _id long, _part int, start int")
+    wanted = with_lists(docs, paths, "start", "n", "anchor", *more).filter(F.col("start").isNotNull())
+    return wanted.mapInArrow(edges, ", ".join(["anchor long, hash long, _id long, _part int, start int",
+                                               *[f"{c} long" for c in more]]))
 
 
 def repeated_windows(docs: DataFrame, size: int = SIZE, piece: int = PIECE) -> DataFrame:
@@ -60,11 +64,14 @@ def repeated_windows(docs: DataFrame, size: int = SIZE, piece: int = PIECE) -> D
                                                       F.col("source._id").alias("owner"))
     copies = found.join(owned, (F.col("anchor") == F.col("_anchor")) & (F.col("content") == F.col("_content"))).filter(
         "_id > owner").select("_id", "_part", "start", "n")
-    edges = path_edges(docs, paths.filter("branches").select("anchor", "source.*"), word_codes, size)
-    first = F.min("_id").alias("owner")
-    again = edges.groupBy("anchor", "hash").agg(first, F.collect_list(F.struct("_id", "_part", "start")).alias("all")).filter(
-        F.size("all") > 1).select("owner", F.explode("all").alias("one")).filter("one._id > owner").select(
-        "one.*", F.lit(1).alias("n"))
+    sources = paths.filter("branches").select("anchor", "content", "source.*", F.col("source.start").cast("long").alias("origin"))
+    edges = path_edges(docs, sources, word_codes, size, "content", "origin")
+    again = edges.groupBy("anchor", "hash").agg(
+        F.min("_id").alias("owner"), F.collect_list(F.struct("content", "_id", (F.col("start") - F.col("origin")).cast("int").alias("at"))).alias("all")
+    ).filter(F.size("all") > 1).select("owner", "anchor", F.explode("all").alias("one")).filter("one._id > owner")
+    known = again.select("anchor", "one.*").groupBy("anchor", "content", "_id").agg(F.collect_set("at").alias("known"))
+    again = found.join(known, ["anchor", "content", "_id"]).select("_id", "_part", "start", F.explode("known").alias("at")).select(
+        "_id", "_part", (F.col("start") + F.col("at")).alias("start"), F.lit(1).alias("n"))
     return copies.unionByName(again)
 
 
