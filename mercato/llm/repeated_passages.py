@@ -21,8 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercato.llm.common import (BYTE_CODES, RangeHash, bounded_batches, keyed, own_id, read_table, text_bytes,
-                                word_spans)
+from mercato.llm.common import (BYTE_CODES, RangeHash, bounded_batches, keyed, own_id, read_table, stored,
+                                text_bytes, word_spans)
 from mercato.llm.fragments import covered, fragments, paths_of, ranges, with_lists
 
 SIZE = 50
@@ -65,11 +65,11 @@ def repeated_windows(docs: DataFrame, size: int = SIZE, piece: int = PIECE) -> D
     copies = found.join(owned, (F.col("anchor") == F.col("_anchor")) & (F.col("content") == F.col("_content"))).filter(
         "_id > owner").select("_id", "_part", "start", "n")
     sources = paths.filter("branches").select("anchor", "content", "source.*", F.col("source.start").cast("long").alias("origin"))
-    edges = path_edges(docs, sources, word_codes, size, "content", "origin")
-    again = edges.groupBy("anchor", "hash").agg(
-        F.min("_id").alias("owner"), F.collect_list(F.struct("content", "_id", (F.col("start") - F.col("origin")).cast("int").alias("at"))).alias("all")
-    ).filter(F.size("all") > 1).select("owner", "anchor", F.explode("all").alias("one")).filter("one._id > owner")
-    known = again.select("anchor", "one.*").groupBy("anchor", "content", "_id").agg(F.collect_set("at").alias("known"))
+    edges = stored(path_edges(docs, sources, word_codes, size, "content", "origin"), "passages")
+    first = edges.groupBy("anchor", "hash").agg(F.min("_id").alias("owner"), F.max("_id").alias("last")).filter(
+        "owner < last").drop("last")
+    known = edges.join(first, ["anchor", "hash"]).filter("_id > owner").groupBy("anchor", "content", "_id").agg(
+        F.collect_set((F.col("start") - F.col("origin")).cast("int")).alias("known"))
     again = found.join(known, ["anchor", "content", "_id"]).select("_id", "_part", "start", F.explode("known").alias("at")).select(
         "_id", "_part", (F.col("start") + F.col("at")).alias("start"), F.lit(1).alias("n"))
     return copies.unionByName(again)
