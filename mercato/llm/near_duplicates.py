@@ -34,6 +34,8 @@ from mercato.llm.repeated_passages import word_codes
 SHINGLE = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 20, 4
+#: What sums of rounded fractions may lack.
+ROUNDING = 1e-9
 
 
 def weighted_shingles(codes: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -113,7 +115,7 @@ def verified(pairs: DataFrame, texts: DataFrame, size: int, similarity: float) -
             for name in ("text", "other"):
                 rows, shingles, weights = weighted_shingles(*word_codes(*text_bytes(batch.column(name))), size)
                 sides.append((shingles, weights, np.searchsorted(rows, np.arange(batch.num_rows + 1))))
-            near = [probability_jaccard(*[(s[c[i]: c[i + 1]], w[c[i]: c[i + 1]]) for s, w, c in sides]) >= similarity
+            near = [probability_jaccard(*[(s[c[i]: c[i + 1]], w[c[i]: c[i + 1]]) for s, w, c in sides]) >= similarity - ROUNDING
                     for i in range(batch.num_rows)]
             yield batch.select(["member", "leader"]).filter(pa.array(near, pa.bool_()))
 
