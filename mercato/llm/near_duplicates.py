@@ -11,7 +11,9 @@ Texts with equal words are one from the start.  In a bucket of candidates, all
 are compared with its hub, the document that shares the most buckets with others,
 as the original of many edited copies does.  Those that differ from the hub go on
 to the next round among themselves, until a round links no more documents.  So no
-pairs within a group of copies are listed.  Links are then joined to classes.
+pairs within a group of copies are listed.  Buckets whose texts are still in several
+classes are then searched by their rarest shingles, which finds every similar pair
+of different classes.  Links are then joined to classes.
 
 Texts with fewer words than a shingle are one shingle.  Null texts and those
 without words are in a class of their own each.  A null id counts as larger than
@@ -36,6 +38,8 @@ SIMILARITY = 0.8
 BANDS, ROWS = 20, 4
 #: What sums of rounded fractions may lack.
 ROUNDING = 1e-9
+#: Counters that shingles share when their frequency is estimated.
+COUNTERS = 2**20
 
 
 def weighted_shingles(codes: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -124,6 +128,66 @@ def verified(pairs: DataFrame, texts: DataFrame, size: int, similarity: float) -
     return both.mapInArrow(compare, pairs.select("member", "leader").schema)
 
 
+def rare_shingles(texts: DataFrame, size: int, similarity: float) -> DataFrame:
+    """``key``, ``root``, ``shingle`` and ``excess`` for the rarest shingles of each text.
+
+    Let a and b be the shares of two texts' weights before their first common
+    shingle, in any order that holds for all texts.  Their similarity is at most
+    1 / (1 + a/(1-a) + b/(1-b)).  With a/(1-a) as ``excess``, similar texts so have
+    a common shingle where both add up to 1/similarity - 1 at most.  Rare shingles
+    come first, so that a passage that many texts share brings few of them together.
+    """
+    def shingled(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+        data, offsets = text_bytes(batch.column("text"))
+        for a, b in row_chunks(offsets):
+            yield a, *weighted_shingles(*word_codes(data[offsets[a]: offsets[b]], offsets[a: b + 1] - offsets[a]), size)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(COUNTERS, np.int64)
+        for batch in batches:
+            for _, _, shingles, _ in shingled(batch):
+                total += np.bincount((shingles % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
+        at = np.flatnonzero(total)
+        yield pa.RecordBatch.from_pydict({"counter": at.astype(np.int32), "n": total[at]})
+
+    counted = texts.select("text").mapInArrow(count, "counter int, n long").groupBy("counter").agg(
+        F.sum("n").alias("n")).filter("n > 1").toArrow()
+    often = np.ones(COUNTERS, np.int64)
+    often[counted.column("counter").to_numpy()] = counted.column("n").to_numpy()
+    shared = texts.sparkSession.sparkContext.broadcast(often)
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for begin, rows, shingles, weights in shingled(batch):
+                n = shared.value[(shingles % np.uint64(COUNTERS)).astype(np.int64)]
+                order = np.lexsort((shingles, n, rows))
+                shingles, weights, n = shingles[order], weights[order], n[order]
+                upto, first = np.r_[0, np.cumsum(weights)], np.searchsorted(rows, rows)
+                before = upto[:-1] - upto[first]
+                excess = before / (upto[np.searchsorted(rows, rows, side="right")] - upto[:-1])
+                rare = np.flatnonzero((excess <= 1 / similarity - 1 + ROUNDING) & (n > 1))
+                at = pa.array(rows[rare] + begin)
+                yield pa.RecordBatch.from_pydict({"key": batch.column("key").take(at), "root": batch.column("root").take(at),
+                                                  "shingle": shingles[rare].view(np.int64), "excess": excess[rare]})
+
+    key = texts.schema["key"].dataType.simpleString()
+    return texts.mapInArrow(choose, f"key {key}, root {key}, shingle long, excess double")
+
+
+def pairs_between(texts: DataFrame, size: int, similarity: float) -> DataFrame:
+    """``member`` and ``leader``: texts of different ``root`` that may be similar enough."""
+    most = 1 / similarity - 1 + 2 * ROUNDING
+    rare = stored(rare_shingles(texts, size, similarity), "near-duplicates")
+    groups = stored(rare.groupBy("shingle", "root").agg(F.min("excess").alias("least")), "near-duplicates")
+    # one of the two has at most half of the sum
+    low = groups.filter(F.col("least") <= most / 2).toDF("shingle", "low", "least_low")
+    met = low.join(groups, "shingle").filter((F.col("low") != F.col("root")) & (F.col("least_low") + F.col("least") <= most))
+    met = met.select("shingle", F.least("low", "root").alias("one"), F.greatest("low", "root").alias("two")).distinct()
+    ones, twos = rare.toDF("member", "one", "shingle", "excess"), rare.toDF("leader", "two", "shingle", "other")
+    return met.join(ones, ["shingle", "one"]).join(twos, ["shingle", "two"]).filter(
+        F.col("excess") + F.col("other") <= most).select("member", "leader").distinct()
+
+
 def links(signs: DataFrame, docs: DataFrame, size: int, similarity: float) -> DataFrame:
     """``member`` and ``leader`` of verified candidates among texts with different words."""
     every = signs.select(F.struct("_id", "_part").alias("member"), F.posexplode("bands").alias("band", "value"))
@@ -134,7 +198,7 @@ def links(signs: DataFrame, docs: DataFrame, size: int, similarity: float) -> Da
     keys = buckets.select(F.col("member").alias("key")).distinct()
     texts = stored(docs.select(F.struct("_id", "_part").alias("key"), "text").join(keys, "key", "left_semi")
                    .dropDuplicates(["key"]), "near-duplicates")
-    found = None
+    found, every = None, buckets
     while True:
         led = buckets.groupBy("band", "value").agg(F.min(F.struct("rank", "member")).alias("first"))
         led = led.select("band", "value", F.col("first.member").alias("leader"))
@@ -142,8 +206,17 @@ def links(signs: DataFrame, docs: DataFrame, size: int, similarity: float) -> Da
         near = stored(verified(open_pairs.select("member", "leader").distinct(), texts, size, similarity), "near-duplicates")
         found = near if found is None else found.unionByName(near)
         if near.isEmpty():
-            return found
+            break
         buckets = open_pairs.join(near, ["member", "leader"], "left_anti").drop("leader")
+    roots = components(found).select(F.col("node").alias("member"), "root")
+    every = stored(every.join(roots, "member", "left").select("band", "value", "member", F.coalesce("root", "member").alias("root")),
+                   "near-duplicates")
+    parted = every.groupBy("band", "value").agg(F.count(F.lit(1)).alias("n"), F.min("root").alias("a"), F.max("root").alias("b"))
+    left = every.join(parted.filter("n > 2 and a < b").select("band", "value"), ["band", "value"]).select(
+        F.col("member").alias("key"), "root").distinct()
+    left = stored(texts.join(left, "key"), "near-duplicates")
+    pairs = stored(pairs_between(left, size, similarity), "near-duplicates")
+    return found.unionByName(stored(verified(pairs, texts, size, similarity), "near-duplicates"))
 
 
 def components(edges: DataFrame) -> DataFrame:
