@@ -2,14 +2,14 @@
 
 A page becomes a stream of text blocks.  Elements that never hold main text
 (menus, headers, footers, forms, scripts and the like, by tag or by class) are
-left out.  The words of a host's pages are joined, and their suffix order shows
-long runs that occur on distinct pages; such runs are boilerplate, and blocks
-covered by them go.  Blocks within an ``article`` or ``main`` element belong to
-the page's own text by its markup, and stay even where other pages repeat them.
-
-Hosts with many pages are dealt into groups by a hash of the page; boilerplate
-is on most pages, so each group shows it.  A null or empty page has no text.
-Repeated rows count as one page, and a null url as a host of its own.
+left out.  Long runs of words that occur on distinct pages of a host are
+boilerplate, and blocks covered by them go.  Blocks within an ``article`` or
+``main`` element belong to the page's own text by its markup, and stay even where
+other pages repeat them.
+
+The suffix order of some pages' words lists their distinct runs, each with its least
+and greatest page; these are then combined over the whole host.  A null or empty
+page has no text.  Repeated rows count as one page, and null urls as one host.
 """
 
 from __future__ import annotations
@@ -24,12 +24,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercato.llm.common import RangeHash, bounded_batches, mixed, read_table, small_side, stored, text_bytes
+from mercato.llm.fragments import covered
 from mercato.llm.repeated_passages import word_codes
 
 #: Words that a run shares with another page at least, to be boilerplate.
 RUN = 8
-#: Pages of a host that are searched together.
-GROUP_PAGES = 2_000
 
 #: Elements whose content is read as plain characters, up to their end tag.
 RAW = "script|style|textarea|title|noscript|iframe|template|xmp"
@@ -97,25 +96,21 @@ def blocks(page: str) -> list[tuple[str, bool]]:
     return found
 
 
-def shared_words(codes: np.ndarray, pages: np.ndarray, run: int) -> np.ndarray:
-    """Which words lie in runs of ``run`` words that occur on distinct pages."""
+def distinct_runs(codes: np.ndarray, pages: np.ndarray, run: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of the distinct runs of ``run`` words within pages, and the least and greatest page of each."""
+    none = np.zeros(0, np.int64)
     if len(codes) < run:
-        return np.zeros(len(codes), bool)
+        return none, none, none
     _, symbols = np.unique(codes, return_inverse=True)
     order = word_suffix_order(symbols, run)
     hashes = RangeHash(codes).windows(run)
     order = order[order <= len(codes) - run]
     order = order[pages[order] == pages[order + run - 1]]
     if not len(order):
-        return np.zeros(len(codes), bool)
+        return none, none, none
     first = np.flatnonzero(np.r_[True, hashes[order[1:]] != hashes[order[:-1]]])
     of = pages[order]
-    several = np.minimum.reduceat(of, first) != np.maximum.reduceat(of, first)
-    hit = order[np.repeat(several, np.diff(np.r_[first, len(order)]))]
-    steps = np.zeros(len(codes) + 1, np.int64)
-    np.add.at(steps, hit, 1)
-    np.add.at(steps, hit + run, -1)
-    return np.cumsum(steps[:-1]) > 0
+    return hashes[order[first]].view(np.int64), np.minimum.reduceat(of, first), np.maximum.reduceat(of, first)
 
 
 def word_suffix_order(symbols: np.ndarray, depth: int) -> np.ndarray:
@@ -130,6 +125,16 @@ def word_suffix_order(symbols: np.ndarray, depth: int) -> np.ndarray:
     return np.argsort(rank, kind="stable")
 
 
+def host_words(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Codes of all words of some pages, different for each host; the offsets
+    of the blocks among the words, and of the pages among the blocks."""
+    lists = batch.column("blocks")
+    codes, words = word_codes(*text_bytes(lists.flatten()))
+    ends = np.r_[0, np.cumsum(lists.value_lengths().to_numpy())]
+    hosts = np.array([hash_of(h) for h in batch.column("_host").to_pylist()], np.uint64)
+    return mixed(codes ^ np.repeat(hosts, np.diff(words[ends]))), words, ends
+
+
 def main_texts(pages: DataFrame, run: int = RUN) -> DataFrame:
     """``page_id``, ``url`` and ``text`` of every row of ``pages``; blocks are
     parted by an empty line."""
@@ -137,39 +142,69 @@ def main_texts(pages: DataFrame, run: int = RUN) -> DataFrame:
         for batch in batches:
             found = [blocks(x.as_py() or "") for x in batch.column("html")]
             yield pa.RecordBatch.from_pydict({
-                **{c: batch.column(c) for c in ("page_id", "url", "_host", "_group")},
+                **{c: batch.column(c) for c in ("page_id", "url", "_host", "_page", "_row")},
                 "blocks": pa.array([[b for b, _ in page] for page in found], pa.list_(pa.string())),
-                "own": pa.array([[o for _, o in page] for page in found], pa.list_(pa.bool_()))})
+                "own": pa.array([[o for _, o in page] for page in found], pa.list_(pa.bool_())),
+                "open": pa.array([not all(o for _, o in page) for page in found], pa.bool_())})
 
-    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def list_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            codes, words, ends = host_words(batch)
+            # rows that repeat a page are parted, as no run goes on from one row to the next
+            rows = np.repeat(np.arange(batch.num_rows), np.diff(words[ends]))
+            ids, rank = np.unique(batch.column("_page").to_numpy(), return_inverse=True)
+            order = np.argsort(rank, kind="stable")
+            place = np.empty(len(order), np.int64)
+            place[order] = np.arange(len(order))
+            hashes, least, most = distinct_runs(codes, place[rows], run)
+            yield pa.RecordBatch.from_pydict({"run": hashes, "least": ids[rank[order[least]]], "most": ids[rank[order[most]]]})
+
+    def list_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lists = batch.column("blocks")
-            data, offsets = text_bytes(lists.flatten())
-            codes, words = word_codes(data, offsets)
-            ends = np.r_[0, np.cumsum(lists.value_lengths().to_numpy())]
-            page_of = np.repeat(np.arange(batch.num_rows), np.diff(words[ends]))
-            hosts = np.array([hash_of(h) for h in batch.column("_host").to_pylist()], np.uint64)
-            ids = np.unique(batch.column("page_id").fill_null(-1).to_numpy(), return_inverse=True)[1]
-            shared = np.r_[0, np.cumsum(shared_words(mixed(codes ^ hosts[page_of]), ids[page_of], run))]
-            covered = shared[words[1:]] - shared[words[:-1]] >= np.diff(words)
-            keep = batch.column("own").flatten().to_numpy(zero_copy_only=False) | ~covered
-            texts = lists.flatten().to_pylist()
+            codes, words, ends = host_words(batch)
+            rows = np.repeat(np.arange(batch.num_rows), np.diff(words[ends]))
+            undecided = np.r_[0, np.cumsum(np.repeat(~batch.column("own").flatten().to_numpy(zero_copy_only=False), np.diff(words)))]
+            hashes = RangeHash(codes).windows(run)
+            at = np.arange(len(hashes))
+            at = at[(rows[at] == rows[at + run - 1]) & (undecided[at + run] > undecided[at])]
             yield pa.RecordBatch.from_pydict({
-                "page_id": batch.column("page_id"), "url": batch.column("url"),
-                "text": pa.array(["\n\n".join(texts[i] for i in range(a, b) if keep[i]) for a, b in zip(ends, ends[1:])],
-                                 pa.string())})
+                "_row": batch.column("_row").to_numpy()[rows[at]], "at": (at - words[ends][rows[at]]).astype(np.int32),
+                "run": hashes[at].view(np.int64)})
+
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, words, ends = host_words(batch)
+            texts = []
+            for row, (a, b) in enumerate(zip(ends, ends[1:])):
+                found, own = batch.column("blocks")[row].as_py(), batch.column("own")[row].as_py()
+                if batch.column("shared")[row].is_valid:
+                    at, inner = batch.column("shared")[row].values.to_numpy().astype(np.int64), words[a: b + 1] - words[a]
+                    gone = np.r_[0, np.cumsum(covered(inner[-1], at, np.ones(len(at), np.int64), run))]
+                    whole = gone[inner[1:]] - gone[inner[:-1]] >= np.diff(inner)
+                    found = [text for text, stays, repeats in zip(found, own, whole) if stays or not repeats]
+                texts.append("\n\n".join(found))
+            yield pa.RecordBatch.from_pydict({"page_id": batch.column("page_id"), "url": batch.column("url"),
+                                              "text": pa.array(texts, pa.string())})
 
     bounded_batches(pages.sparkSession)
     host = F.coalesce(F.regexp_extract("url", r"^(?:[a-zA-Z][^:/]*:)?//([^/?#]*)", 1), F.lit(""))
-    named = pages.select("page_id", "url", "html", F.lower(host).alias("_host"))
-    sizes = stored(named.groupBy("_host").agg(F.ceil(F.count(F.lit(1)) / GROUP_PAGES).alias("_groups")), "main-text")
-    dealt = named.join(small_side(sizes), "_host").withColumn(
-        "_group", F.pmod(F.xxhash64("page_id"), "_groups").cast("int")).drop("_groups")
+    named = pages.select("page_id", "url", "html", F.lower(host).alias("_host"), F.xxhash64("page_id").alias("_page"),
+                         F.monotonically_increasing_id().alias("_row"))
     columns = {f.name: f.dataType.simpleString() for f in pages.schema.fields}
     keys = f"page_id {columns['page_id']}, url {columns['url']}"
-    parsed = dealt.mapInArrow(parse, f"{keys}, _host string, _group int, blocks array<string>, own array<boolean>")
-    grouped = parsed.repartition("_host", "_group").sortWithinPartitions("_host", "_group")
-    return grouped.mapInArrow(clean, f"{keys}, text string")
+    parsed = stored(named.mapInArrow(parse, f"{keys}, _host string, _page long, _row long, blocks array<string>, "
+                                            "own array<boolean>, open boolean"), "main-text")
+    decided = parsed.filter("not open").select("page_id", "url", F.array_join("blocks", "\n\n").alias("text"))
+    undecided = parsed.filter("open")
+    hosts = stored(undecided.select("_host").distinct(), "main-text")
+    if hosts.isEmpty():
+        return decided
+    runs = parsed.join(small_side(hosts), "_host", "left_semi").select("_host", "_page", "blocks").mapInArrow(
+        list_runs, "run long, least long, most long")
+    shared = runs.groupBy("run").agg(F.min("least").alias("least"), F.max("most").alias("most")).filter("least < most")
+    places = undecided.select("_host", "_row", "blocks", "own").mapInArrow(list_places, "_row long, at int, run long")
+    hits = places.join(shared.select("run"), "run").groupBy("_row").agg(F.collect_list("at").alias("shared"))
+    return decided.unionByName(undecided.join(hits, "_row", "left").mapInArrow(clean, f"{keys}, text string"))
 
 
 def hash_of(name: str) -> int:
