@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -41,20 +42,57 @@ SKIPPED_NAMES = re.compile(
     r"header|footer|cookies?|consent|notice|notification|alert|popup|modal|newsletter|subscribe|signup|login|search|"
     r"comments?|respond|replies|disqus|share|sharing|social|related|recommended|widget|complementary|contentinfo)"
     r"([\s_-]|$)", re.I)
+#: Within an article, only whole class names and roles count; its own header belongs to the text.
+BOILERPLATE = frozenset(
+    "ad ads advert advertisement advertising sponsor sponsored promo promotion banner sidebar side-bar menu nav navbar "
+    "navigation breadcrumb breadcrumbs footer cookie cookies consent notice notification alert popup modal newsletter "
+    "subscribe signup login search comment comments respond replies disqus share sharing social related recommended widget "
+    "complementary contentinfo ad-container ad-slot cookie-banner comment-form comment-list comments-area nav-links "
+    "newsletter-signup post-navigation related-articles related-posts share-buttons share-links social-links "
+    "social-share".split())
+#: Elements whose end tag may be left out, and the start tags that end them.
+CELLS = frozenset("td th tr thead tbody tfoot".split())
+FOLLOWERS = {
+    "p": frozenset("address article aside blockquote center details dialog dir div dl fieldset figcaption figure footer form "
+                   "h1 h2 h3 h4 h5 h6 header hgroup hr main menu nav ol p pre search section table ul li dt dd".split()),
+    "li": frozenset(["li"]), "dt": frozenset(["dt", "dd"]), "dd": frozenset(["dt", "dd"]),
+    "td": CELLS, "th": CELLS, "tr": CELLS - {"td", "th"}, **dict.fromkeys(("thead", "tbody", "tfoot"), CELLS - {"td", "th", "tr"})}
+#: Elements that do not keep a follower from ending the element around them.
+LOOSE = frozenset(["p", "div", "address"])
 MARKUP = re.compile(rf"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<({RAW})\b[^>]*>.*?(?:</\1\s*>|\Z)|"
                     r"<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S | re.I)
-NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+NAMES = re.compile(r"(?<![\w-])(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 #: White space of HTML and Unicode, as text shows it.
 SPACE = re.compile(r"\s+")
 
 
+def is_boilerplate(tag: str, attributes: str, inside: bool) -> bool:
+    """Whether an element never holds main text, by its tag or its names."""
+    if tag in SKIPPED and not (tag == "header" and inside):
+        return True
+    names = [(kind.lower(), a or b or c) for kind, a, b, c in NAMES.findall(attributes)]
+    if inside:
+        return any(kind != "id" and not BOILERPLATE.isdisjoint(name.lower().split()) for kind, name in names)
+    return any(SKIPPED_NAMES.search(name) for _, name in names)
+
+
+def is_followed(skipped: str, inner: list[str], tag: str) -> bool:
+    """Whether the start of ``tag`` ends a ``skipped`` element in which ``inner`` are open."""
+    if skipped == "head":
+        return tag not in ("base", "link", "meta")
+    if tag not in FOLLOWERS.get(skipped, ()):
+        return False
+    return "table" not in inner if skipped in CELLS else LOOSE.issuperset(inner)
+
+
 def blocks(page: str) -> list[tuple[str, bool]]:
     """Text blocks of a page outside skipped elements, in order, and whether
     each lies within an ``article`` or ``main`` element."""
     found: list[tuple[str, bool]] = []
     pieces: list[str] = []
     inside, at = 0, 0
-    skip, depth = "", 0
+    skip, inner = "", []  # the skipped element, and those open within it
+    around = Counter()  # open elements that need an end tag
 
     def close() -> None:
         text = SPACE.sub(" ", html.unescape("".join(pieces))).strip()
@@ -69,14 +107,22 @@ def blocks(page: str) -> list[tuple[str, bool]]:
         if not m[3]:
             continue
         tag, ends = m[3].lower(), bool(m[2])
-        if skip:
+        if skip and not ends:
+            if not is_followed(skip, inner, tag):
+                if tag not in VOID and tag not in INLINE:
+                    inner.append(tag)
+                continue
+            skip = ""
+        elif skip:
+            if tag in inner:
+                del inner[len(inner) - 1 - inner[::-1].index(tag):]
+                continue
             if tag == skip:
-                depth += -1 if ends else 1
-                if depth == 0:
-                    skip = ""
-            elif skip == "head" and tag == "body":
                 skip = ""
-            continue
+                continue
+            if not around[tag]:
+                continue
+            skip = ""  # the end of an element around it
         if tag in INLINE:
             continue
         if tag == "br":
@@ -85,11 +131,11 @@ def blocks(page: str) -> list[tuple[str, bool]]:
         close()
         if tag in ("article", "main"):
             inside = max(0, inside + (-1 if ends else 1))
-        elif not ends and tag not in VOID and tag not in ("body", "html"):
-            named = tag in SKIPPED and not (tag == "header" and inside) or any(
-                SKIPPED_NAMES.search(a or b or c) for a, b, c in NAMES.findall(m[4] or ""))
-            if named:
-                skip, depth = tag, 1
+        elif not ends and tag not in VOID and tag not in ("body", "html") and is_boilerplate(tag, m[4] or "", inside > 0):
+            skip, inner = tag, []
+            continue
+        if tag not in VOID and tag not in FOLLOWERS:
+            around[tag] = max(0, around[tag] + (-1 if ends else 1))
     if not skip:
         pieces.append(page[at:])
     close()
