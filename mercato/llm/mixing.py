@@ -63,6 +63,11 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, share
         F.col("level") * F.col("weight")).alias("target"))
 
 
+def taken_share() -> Column:
+    """What a source's target takes of its words, 0 if it has none."""
+    return F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
+
+
 def settle(group: pd.DataFrame) -> pd.DataFrame:
     """Pair the fractions of one leaf, all pairs of a level at once."""
     group = group.sort_values(["size", "key"], kind="stable").reset_index(drop=True)
@@ -93,7 +98,7 @@ def mix(docs: DataFrame, seed: int = 17) -> DataFrame:
     named = docs.withColumns({"_key": key, "size": word_count(clean_text())})
     sizes = stored(named.select("source", "size", F.col("_key").alias("key")), "mixing")
     targets = stored(source_targets(sizes), "mixing")
-    rate = targets.select(F.col("source").alias("_source"), (F.col("target") / F.col("source_size")).alias("rate"))
+    rate = targets.select(F.col("source").alias("_source"), taken_share().alias("rate"))
     parts = sizes.filter("size > 0").distinct().join(small_side(rate), F.col("source").eqNullSafe(F.col("_source")))
     columns = "source string, key long, size long, part double, u double, leaf long"
     part = F.col("rate") - F.floor("rate")
@@ -118,7 +123,7 @@ def mix(docs: DataFrame, seed: int = 17) -> DataFrame:
     more = more.select(F.col("key").alias("_key"), (F.col("u") < F.col("part")).cast("long").alias("_more"))
     out = named.join(small_side(targets.withColumnRenamed("source", "_source")),
                      F.col("source").eqNullSafe(F.col("_source"))).join(more, "_key", "left")
-    whole = F.floor(F.col("target") / F.col("source_size"))
+    whole = F.floor(taken_share())
     return out.withColumn("copies", F.coalesce(whole + F.col("_more"), F.lit(0)).cast("long")).drop("_source", "_key", "_more")
 
 
