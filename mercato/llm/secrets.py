@@ -42,9 +42,10 @@ CLASSES = (
 #: Candidates that are no secrets, however random they look.
 ALLOWED = (
     r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$",  # identifiers
-    r"^[+/_=-]*([A-Za-z][a-z]*[+/_=-]+)+[A-Za-z]?[a-z]*$",  # paths and joined words
-    r"(?i)example|abcdefgh|01234567",
+    r"^(?!.*[A-Za-z][A-Z])(?=.*[A-Za-z][+/_=-])[A-Za-z+/_=-]+$",  # paths and joined words
 )
+#: Words of samples; a candidate that holds one counts if the rest is still random.
+SAMPLES = r"(?i)[A-Za-z0-9]*?(?:example|abcdefgh|01234567)[A-Za-z0-9]*"
 
 SPAN = "array<struct<start:int,rank:int,end:int>>"
 
@@ -115,7 +116,9 @@ def random_spans(text: Column, rank: int, allowed: tuple[str, ...] = ALLOWED) ->
             needed = F.when(piece.rlike(pattern), bits).otherwise(needed)
         for pattern in allowed:
             needed = F.when(piece.rlike(pattern), 99.0).otherwise(needed)
-        return F.when(needed <= math.log2(WINDOW), random_range(piece, needed))
+        rest = F.regexp_replace(piece, SAMPLES, "")
+        real = ~piece.rlike(SAMPLES) | random_range(rest, needed).isNotNull()
+        return F.when((needed <= math.log2(WINDOW)) & real, random_range(piece, needed))
 
     pieces = F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0))
     steps = F.arrays_zip(F.split(text, CANDIDATE, -1).alias("gap"), pieces.alias("piece"),
