@@ -61,6 +61,9 @@ FOLLOWERS = {
 LOOSE = frozenset(["p", "div", "address"])
 MARKUP = re.compile(rf"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<({RAW})\b[^>]*>.*?(?:</\1\s*>|\Z)|"
                     r"<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S | re.I)
+OWN_TEXT = re.compile(r"<(?:article|main)\b", re.I)
+#: Elements that an article within does not make the page's own text.
+ASIDE = SKIPPED - {"form", "header"}
 NAMES = re.compile(r"(?<![\w-])(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 #: White space of HTML and Unicode, as text shows it.
 SPACE = re.compile(r"\s+")
@@ -87,7 +90,16 @@ def is_followed(skipped: str, inner: list[str], tag: str) -> bool:
 
 def blocks(page: str) -> list[tuple[str, bool]]:
     """Text blocks of a page outside skipped elements, in order, and whether
-    each lies within an ``article`` or ``main`` element."""
+    each lies within an ``article`` or ``main`` element.
+
+    If all of these lie in skipped elements, the first of them ends the element
+    around it, as its names then tell of the whole page (``has-sidebar``).
+    """
+    found = blocks_outside(page, False)
+    return found if any(inside for _, inside in found) or not OWN_TEXT.search(page) else blocks_outside(page, True)
+
+
+def blocks_outside(page: str, opening: bool) -> list[tuple[str, bool]]:
     found: list[tuple[str, bool]] = []
     pieces: list[str] = []
     inside, at = 0, 0
@@ -107,12 +119,14 @@ def blocks(page: str) -> list[tuple[str, bool]]:
         if not m[3]:
             continue
         tag, ends = m[3].lower(), bool(m[2])
-        if skip and not ends:
+        if skip and not ends and not (opening and tag in ("article", "main") and skip not in ASIDE):
             if not is_followed(skip, inner, tag):
                 if tag not in VOID and tag not in INLINE:
                     inner.append(tag)
                 continue
             skip = ""
+        elif skip and not ends:
+            skip, opening = "", False
         elif skip:
             if tag in inner:
                 del inner[len(inner) - 1 - inner[::-1].index(tag):]
