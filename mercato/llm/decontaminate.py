@@ -2,7 +2,7 @@
 
 Benchmark texts are cut into windows of ten words; a shorter text is one window.
 Hashes of all windows of the documents meet the benchmark's in a broadcast hash
-join, which then compares the words themselves.  A benchmark too large for one
+join; then the words of the windows that met are compared.  A benchmark too large for one
 broadcast is dealt into blocks, each joined in a pass of its own.
 
 Null and empty texts have no words and no hits.  A window that several items
@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercato.llm.common import clean_text, keyed, own_id, read_table, stored
+from mercato.llm.common import clean_text, keyed, own_id, read_table, small_side, stored
 
 WINDOW = 10
 #: Windows of the benchmark that are broadcast at once.
@@ -56,18 +56,20 @@ def find_hits(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW) -> Data
     windows = stored(benchmark_windows(benchmark, size), "benchmark-windows")
     lengths = {r["length"]: r["count"] for r in windows.groupBy("length").count().collect()}
     words = docs.select("_id", "_part", plain_words(F.col("text")).alias("words"))
-    coded = words.withColumn("codes", F.transform("words", lambda w: F.xxhash64(w)))
-    found = []
+    coded = words.select("_id", "_part", F.transform("words", lambda w: F.xxhash64(w)).alias("codes"))
+    met = []
     for length, count in sorted(lengths.items()):
-        spread = coded.select("_id", "_part", "words", F.posexplode(window_hashes(F.col("codes"), length)).alias("at", "hash"))
+        spread = coded.select("_id", "_part", F.posexplode(window_hashes(F.col("codes"), length)).alias("at", "hash"))
         blocks = -(-count // BLOCK_WINDOWS)
         for k in range(blocks):
             block = windows.filter((F.col("length") == length) & (F.pmod("hash", F.lit(blocks)) == k))
-            found.append(spread.join(F.broadcast(block), "hash")
-                         .filter(F.slice("words", F.col("at") + 1, length) == F.col("gram"))
-                         .select("_id", "_part", "at", "length", "item"))
-    empty = docs.sparkSession.createDataFrame([], "_id long, _part int, at int, length int, item string")
-    return reduce(DataFrame.unionByName, found, empty)
+            met.append(spread.join(F.broadcast(block.select("hash", "length").distinct()), "hash").select(
+                "_id", "_part", F.struct("at", "length", "hash").alias("place")))
+    empty = docs.sparkSession.createDataFrame([], "_id long, _part int, place struct<at:int,length:int,hash:bigint>")
+    places = stored(reduce(DataFrame.unionByName, met, empty).groupBy("_id", "_part").agg(F.collect_set("place").alias("places")), "benchmark-hits")
+    grams = words.join(small_side(places), ["_id", "_part"]).select("_id", "_part", F.explode(F.transform(
+        "places", lambda p: F.struct(p.at.alias("at"), p.hash.alias("hash"), F.slice("words", p.at + 1, p.length).alias("gram")))).alias("hit"))
+    return grams.select("_id", "_part", "hit.*").distinct().join(windows, ["hash", "gram"]).select("_id", "_part", "at", "length", "item")
 
 
 def covered_words(spans: Column) -> Column:
