@@ -14,6 +14,7 @@ from .plans import dims, extract, facts, feedback_ingest as fbi, joblog, lineage
 from .plans import quality, report, sales_analysis, staging, warehouse
 from .session import run_dir
 from .sources import pos_csv
+from .store import Store
 from .tables import Feeds, feeds
 
 
@@ -368,7 +369,16 @@ def lineage_trace_target(spark, base):
 # ------------------------------------------------------------ warehouse
 
 def star_schema_load(spark, base):
-    return warehouse.star_schema_load(_f(spark, base), run_dir(spark, "warehouse"))
+    return warehouse.star_schema_load(_f(spark, base), Store(spark, run_dir(spark, "warehouse")))
+
+
+def warehouse_version_diff(spark, base, first_load="2024-10-01"):
+    """Publish the facts as of ``first_load`` and those of today as two versions, and compare them."""
+    f, store = _f(spark, base), Store(spark, run_dir(spark, "warehouse-versions"))
+    warehouse.load_facts(f.received_before(first_load), store)
+    first = store.manifest()["runId"]
+    warehouse.load_facts(f, store)
+    return warehouse.warehouse_changes(store, first)
 
 
 def run_lineage(spark, base, as_of=None):

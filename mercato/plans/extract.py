@@ -24,10 +24,20 @@ def catalog_with_stubs(products: DataFrame, online_lines: DataFrame) -> DataFram
     return cur.unionByName(stubs)
 
 
-def raw_sales_lines(f: Feeds) -> DataFrame:
+def raw_sales_lines(f: Feeds, since: str | None = None) -> DataFrame:
     """Both channels' stored lines with catalog and category, product name as
-    stored, plus cashier and total for the quality rules."""
+    stored, plus cashier and total for the quality rules; with ``since``, those
+    sold on this date or later."""
     pos = accepted_lines(annotate_lines(f.pos_csv_rows, f.stores, f.cashiers, f.products))
+    valid = valid_orders(f.order_pages)
+    return joined_sales(f, pos, order_lines(valid), upsert_orders(valid), since)
+
+
+def joined_sales(f: Feeds, pos: DataFrame, lines: DataFrame, orders: DataFrame, since: str | None = None) -> DataFrame:
+    """Stored lines of both channels with what registers and catalog know of them."""
+    if since is not None:
+        pos = pos.filter(F.to_date("transactionDatetime") >= F.lit(since).cast("date"))
+        orders = orders.filter(F.to_date("orderDatetime") >= F.lit(since).cast("date"))
     # The store register is fixed-size: broadcast lookup for the province.
     stores = F.broadcast(f.stores.select(F.col("storeId").cast("int").alias("storeId"), "province"))
     pos = pos.join(stores, "storeId").select(
@@ -35,9 +45,6 @@ def raw_sales_lines(f: Feeds) -> DataFrame:
         "transactionDatetime", "storeId", "province", F.lit(None).cast("string").alias("customerId"),
         F.lit(None).cast("string").alias("orderStatus"), F.lit(None).cast("string").alias("paymentMethod"),
         "productSKU", "quantity", "unitPrice", "discountApplied", "totalAmount", "cashierId")
-    valid = valid_orders(f.order_pages)
-    orders = upsert_orders(valid)
-    lines = order_lines(valid)
     online = lines.join(orders, "onlineOrderId").select(
         F.lit("ONLINE").alias("channel"), "lineId", F.col("onlineOrderId").cast("string").alias("sourceTransactionId"),
         F.col("orderDatetime").alias("transactionDatetime"), F.lit(None).cast("int").alias("storeId"),
@@ -49,7 +56,8 @@ def raw_sales_lines(f: Feeds) -> DataFrame:
     cats = F.broadcast(f.categories.select(F.col("categoryId").cast("int").alias("categoryId"),
                                            F.col("name").alias("categoryName")))
     both = pos.unionByName(online)
-    return (both.join(catalog, "productSKU").join(cats, "categoryId")
+    # Dealt out once more after its aggregation, so that adaptive execution may split a best seller's lines.
+    return (both.join(catalog.repartition("productSKU"), "productSKU").join(cats, "categoryId")
             .withColumn("saleDate", F.to_date("transactionDatetime")))
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ..functions.parse import blank_or_null, decimal_text, iso_timestamp, whole_number
 from ..operators.dedup import keep_first
 from ..tables import Feeds
-from .pos_ingest import MAX_AMOUNT
+from .pos_ingest import MAX_AMOUNT, MAX_GROSS
 
 ORDER_FIELDS = ("onlineOrderId", "customerId", "orderDatetime", "shippingProvince", "orderStatus", "paymentMethod")
 LINE_FIELDS = ("lineId", "onlineOrderId", "productSKU", "quantity", "unitPrice", "discountApplied", "totalAmount")
@@ -104,7 +104,8 @@ def _parsed_lines(orders: DataFrame, *more: str) -> tuple[DataFrame, F.Column]:
     )
     ok = (F.col("_present") & (F.col("lineId") > 0) & (F.col("quantity") > 0) & F.col("onlineOrderId").isNotNull()
           & (F.col("_price") > 0) & (F.col("_disc") >= 0) & (F.col("_total") > 0)
-          & (F.greatest("_price", "_disc", "_total") <= F.lit(MAX_AMOUNT).cast("decimal(10,2)")))
+          & (F.greatest("_price", "_disc", "_total") <= F.lit(MAX_AMOUNT).cast("decimal(10,2)"))
+          & (F.col("quantity") * F.col("_price") <= F.lit(MAX_GROSS).cast("decimal(14,2)")))
     return parsed, ok
 
 
@@ -116,15 +117,24 @@ def judged_lines(pages: DataFrame) -> DataFrame:
                         F.coalesce(ok, F.lit(False)).alias("lineValid"))
 
 
-def order_lines(valid: DataFrame) -> DataFrame:
-    """Staging lines: valid lines of valid orders, first occurrence per lineId."""
+def line_occurrences(valid: DataFrame) -> DataFrame:
+    """Every valid line of valid orders, as often as it was fetched."""
     parsed, ok = _parsed_lines(valid)
-    kept = parsed.filter(ok).select(
+    return parsed.filter(ok).select(
         *ORDER_SEQ, "linePos", "lineId", "onlineOrderId", "productSKU", "quantity",
         F.col("_price").cast("decimal(10,2)").alias("unitPrice"),
         F.col("_disc").cast("decimal(10,2)").alias("discountApplied"),
         F.col("_total").cast("decimal(10,2)").alias("totalAmount"))
-    return keep_first(kept, ["lineId"], [*ORDER_SEQ, "linePos"]).drop(*ORDER_SEQ, "linePos")
+
+
+def first_lines(occurrences: DataFrame) -> DataFrame:
+    """The first occurrence of each ``lineId``."""
+    return keep_first(occurrences, ["lineId"], [*ORDER_SEQ, "linePos"]).drop(*ORDER_SEQ, "linePos")
+
+
+def order_lines(valid: DataFrame) -> DataFrame:
+    """Staging lines: valid lines of valid orders, first occurrence per lineId."""
+    return first_lines(line_occurrences(valid))
 
 
 def online_order_lines(f: Feeds) -> DataFrame:

@@ -34,6 +34,9 @@ REQUIRED_COLUMNS = (
 # The largest amount that a staging table holds.
 MAX_AMOUNT = "99999999.99"
 
+# The largest quantity times unit price that the sales fact holds.
+MAX_GROSS = "999999999999.99"
+
 # Upload order: files are applied by upload time, then by name.
 FILE_ORDER = ("receivedAt", "fileName")
 
@@ -92,7 +95,8 @@ def _parse(rows: DataFrame) -> DataFrame:
         "store_id": required("store_id").when(c("t_store_id") == "", "must not be blank"),
         "cashier_id": whole("cashier_id", c("cashierNum"), c("_cashierDec"), "must be a positive integer"),
         "product_sku": required("product_sku").when(c("t_product_sku") == "", "must not be blank"),
-        "quantity": whole("quantity", c("qty"), c("_qtyDec"), "must be greater than 0"),
+        "quantity": whole("quantity", c("qty"), c("_qtyDec"), "must be greater than 0")
+        .when(c("qty") * c("price") > F.lit(MAX_GROSS).cast("decimal(14,2)"), "is too large for the unit price"),
         "unit_price": number("unit_price", c("price"), c("price") <= 0, "must be greater than 0")
         .when(c("price") > largest_amount, "is too large"),
         "discount_applied": number("discount_applied", c("disc"), c("disc") < 0, "must not be negative")
@@ -115,12 +119,9 @@ def _parse(rows: DataFrame) -> DataFrame:
                           F.when(~valid, field_errors).alias("fieldErrors"), valid.alias("lineValid"))
 
 
-def annotate_lines(rows: DataFrame, stores: DataFrame, cashiers: DataFrame, products: DataFrame) -> DataFrame:
-    """Every uploaded line with its parse, validity and acceptance outcome.
-
-    ``status`` is one of ``error`` (line breaks a field rule), ``store`` or
-    ``cashier`` (its transaction was refused), ``sku`` (unknown product) or
-    ``accepted``."""
+def numbered_lines(rows: DataFrame, stores: DataFrame, cashiers: DataFrame) -> DataFrame:
+    """Every uploaded line with its parse and validity, numbered within its transaction,
+    and whether the store and cashier of the transaction are known."""
     parsed = _parse(rows)
 
     # Number valid lines within (file, transaction) and take the header from
@@ -137,21 +138,34 @@ def annotate_lines(rows: DataFrame, stores: DataFrame, cashiers: DataFrame, prod
     # Fixed-size registers (40 stores, 400 cashiers): broadcast lookups.
     known_stores = F.broadcast(stores.select(F.col("storeId").alias("_sid"), F.lit(True).alias("storeKnown")))
     known_cashiers = F.broadcast(cashiers.select(F.col("cashierId").alias("_cid"), F.lit(True).alias("cashierKnown")))
+    return (numbered.join(known_stores, F.col("hdrStore") == F.col("_sid"), "left")
+            .join(known_cashiers, F.col("hdrCashier") == F.col("_cid"), "left").drop("_sid", "_cid"))
+
+
+def with_products(numbered: DataFrame, products: DataFrame) -> DataFrame:
+    """``numbered`` lines with their acceptance outcome.
+
+    ``status`` is one of ``error`` (line breaks a field rule), ``store`` or
+    ``cashier`` (its transaction was refused), ``sku`` (unknown product) or
+    ``accepted``."""
     # The catalog grows with the data: no forced broadcast, adaptive execution decides.
+    # Dealt out once more after the distinct, so that it may split a best seller's lines.
     known_skus = products.select(F.col("productSKU").alias("_sku")).distinct().withColumn("skuKnown", F.lit(True))
-    j = (numbered
-         .join(known_stores, F.col("hdrStore") == F.col("_sid"), "left")
-         .join(known_cashiers, F.col("hdrCashier") == F.col("_cid"), "left")
-         .join(known_skus, F.col("product_sku") == F.col("_sku"), "left"))
+    j = numbered.join(known_skus.repartition("_sku"), F.col("product_sku") == F.col("_sku"), "left")
     status = (F.when(~F.col("lineValid"), "error")
               .when(F.col("storeKnown").isNull(), "store")
               .when(F.col("cashierKnown").isNull(), "cashier")
               .when(F.col("skuKnown").isNull(), "sku")
               .otherwise("accepted"))
-    return j.drop("_sid", "_cid", "_sku").withColumn("status", status).withColumn(
+    return j.drop("_sku").withColumn("status", status).withColumn(
         "lineId", F.when(F.col("status") == "accepted", F.col("txnId") * 1000 + F.col("lineNum")))
 
 
+def annotate_lines(rows: DataFrame, stores: DataFrame, cashiers: DataFrame, products: DataFrame) -> DataFrame:
+    """Every uploaded line with its parse, validity and acceptance outcome."""
+    return with_products(numbered_lines(rows, stores, cashiers), products)
+
+
 def _annotated(f: Feeds) -> DataFrame:
     return annotate_lines(f.pos_csv_rows, f.stores, f.cashiers, f.products)
 

@@ -1,54 +1,29 @@
-"""The batch ETL entry point and the incremental sales load.
+"""Batch loads of the warehouse: the whole ETL run, facts alone, and facts from a date on.
 
-``star_schema_load`` runs one full load: extracts are written once to the
-run folder (cutting their lineage, since every dimension and fact reads
-them), dimensions and facts are written next to them, quality alerts,
-lineage and the quality report are written, and the run is published by one
-manifest file written last.  Readers follow the latest manifest, so a run
-that fails half way is never visible.
-
-``incremental_load`` keeps the sales fact as committed batches (merge on
-read): each run compares the fact rows derivable from the current input with
-the committed fact and writes only inserts, changed rows and removals, then
-commits.  A run stopped before its commit is ignored, so re-running is safe
-and the fact always converges to a full load of the same input.
+Every load goes to a versioned store and is published whole or not at all.  The ETL run
+writes its extracts once (cutting their lineage, since every dimension and fact reads
+them), then dimensions and facts, rejects, quality tables, lineage and the quality report.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
-import json
 import uuid
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from ..operators.dedup import keep_last
-from ..session import as_of_date
+from ..session import DEFAULT_AS_OF, as_of_date
+from ..store import Store
 from ..tables import Feeds
 from . import dims, extract, facts, lineage, quality
 from .report import build_report, write_markdown
 
-FACT_KEY = ("channelName", "lineId")
-
 # Warehouse tables and the order they are written in.
 TABLES = ("dimDate", "dimProduct", "dimCustomer", "dimStore", "dimGeography", "dimChannel", "dimPaymentMethod",
           "dimOrderStatus", "factSales", "factFeedback", "factInventorySnapshot")
 
 
-def ensure_tables(spark: SparkSession, root: str, schemas: dict) -> None:
-    """Create the folder of every warehouse table that does not exist yet,
-    as an empty Parquet table with its schema."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    for name, schema in schemas.items():
-        p = jvm.org.apache.hadoop.fs.Path(f"{root}/tables/{name}")
-        if not p.getFileSystem(conf).exists(p):
-            spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{root}/tables/{name}")
-
-
 def _write(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     w = df.write.mode("overwrite")
     if partition_by:
@@ -61,36 +36,23 @@ def rows_loaded(manifests: DataFrame) -> DataFrame:
     """Rows loaded per published run and table; of a run published more than once, the last attempt counts."""
     published = manifests.filter(F.col("publishedAt").isNotNull()).distinct()
     last = published.withColumn("_last", F.max("attempt").over(Window.partitionBy("runId"))).filter("attempt = _last")
+    entries = F.transform("tables", lambda t: F.struct(t.tableName.alias("tableName"), t.rowsLoaded.alias("rowsLoaded")))
     always = F.array(*[F.struct(F.lit(t).alias("tableName"), F.lit(0).cast("bigint").alias("rowsLoaded")) for t in TABLES])
-    entries = last.select("runId", "publishedAt", F.explode(F.concat(always, F.coalesce("tables", always))).alias("t"))
-    return (entries.filter(F.col("t.tableName").isNotNull())
+    listed = last.select("runId", "publishedAt", F.explode(F.concat(always, F.coalesce(entries, always))).alias("t"))
+    return (listed.filter(F.col("t.tableName").isNotNull())
             .groupBy("runId", F.col("t.tableName").alias("tableName"))
             .agg(F.sum(F.coalesce("t.rowsLoaded", F.lit(0))).alias("rowsLoaded"), F.max("publishedAt").alias("publishedAt")))
 
 
-def latest_run(spark: SparkSession, root: str) -> str | None:
-    """Folder of the latest published run, or None."""
-    try:
-        m = spark.read.option("recursiveFileLookup", True).json(f"{root}/_published")
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
-    row = m.orderBy(F.col("publishedAt").desc()).limit(1).collect()
-    return row[0]["runDir"] if row else None
-
-
-def star_schema_load(f: Feeds, root: str, as_of=None, default_country: str = dims.DEFAULT_COUNTRY) -> DataFrame:
-    spark = f.spark
-    run_id = f"run-{_dt.datetime.now(_dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:6]}"
-    run = f"{root}/runs/{run_id}"
-    stage = f"{run}/_stage"
+def star_schema_load(f: Feeds, store: Store, as_of=None, default_country: str = dims.DEFAULT_COUNTRY) -> DataFrame:
+    """One whole ETL run; returns the rows that each warehouse table holds."""
+    spark, load = f.spark, store.load()
 
     # Extracts, written once: every dimension, fact and quality table below reads them.
-    raw = _write(extract.raw_sales_lines(f), f"{stage}/raw_sales_lines")
+    raw, n_sales = load.write("stage/raw_sales_lines", extract.raw_sales_lines(f))
     sales = extract.cleanse_sales(raw)
-    fb = _write(extract.feedback_extract(f, as_of), f"{stage}/feedback_extract")
-    inv = _write(extract.inventory_extract(f, as_of), f"{stage}/inventory_extract")
+    fb, n_feedback = load.write("stage/feedback_extract", extract.feedback_extract(f, as_of))
+    inv, n_stock = load.write("stage/inventory_extract", extract.inventory_extract(f, as_of))
 
     run_date = spark.range(1).select(as_of_date(as_of).alias("fullDate"))
     date_src = (sales.select(F.col("saleDate").alias("fullDate"))
@@ -109,41 +71,85 @@ def star_schema_load(f: Feeds, root: str, as_of=None, default_country: str = dim
         "factFeedback": facts.fact_feedback_from(fb),
         "factInventorySnapshot": facts.inventory_fact_from(inv, as_of),
     }
-    ensure_tables(spark, root, {k: v.schema for k, v in built.items()})
-    counts = {}
     for name in TABLES:
-        written = _write(built[name], f"{run}/tables/{name}", "saleMonth" if name == "factSales" else None)
-        counts[name] = written.count()
-    _write(facts.constraint_rejects(sales, fb), f"{run}/rejects")
+        load.replace(name, built[name], "saleMonth" if name == "factSales" else None)
+    counts = {name: load.tables[name]["rowsLoaded"] for name in TABLES}
+    load.write("rejects", facts.constraint_rejects(sales, fb))
 
     # Quality: alerts and report tables of this run.
     srcs = quality.quality_sources(f, as_of, raw=raw, feedback=fb, inventory=inv)
-    iqr = _write(quality.out.iqr_outliers(quality.long_values(srcs)), f"{run}/quality/outliers")
-    report = _write(quality.source_report(srcs, iqr), f"{run}/quality/source_report")
-    alerts = _write(quality.alerts(srcs, report, iqr), f"{run}/quality/alerts")
-    rates = _write(quality.rates(srcs), f"{run}/quality/rule_rates")
+    iqr = load.write("quality/outliers", quality.out.iqr_outliers(quality.long_values(srcs)))[0]
+    report = load.write("quality/source_report", quality.source_report(srcs, iqr))[0]
+    alerts = load.write("quality/alerts", quality.alerts(srcs, report, iqr))[0]
+    rates = load.write("quality/rule_rates", quality.rates(srcs))[0]
 
     # Lineage of this run: one event per table written.  Facts are loaded from extracts and may drop rows.
-    arrived = counts | {"factSales": raw.count(), "factFeedback": fb.count(), "factInventorySnapshot": inv.count()}
+    arrived = counts | {"factSales": n_sales, "factFeedback": n_feedback, "factInventorySnapshot": n_stock}
     now = _dt.datetime.now(_dt.timezone.utc)
     events = spark.createDataFrame(
-        [(run_id, i + 1, "load", "warehouse", "staging", name, "staging", "warehouse", arrived[name], counts[name],
+        [(load.run_id, i + 1, "load", "warehouse", "staging", name, "staging", "warehouse", arrived[name], counts[name],
           None, [], now) for i, name in enumerate(TABLES)],
         "runId string, step int, stage string, dataSource string, sourceTable string, targetTable string, "
         "sourceDb string, targetDb string, rowsIn bigint, rowsOut bigint, qualityScore double, "
         "transformations array<string>, recordedAt timestamp")
-    lineage.write_event_log(events, f"{run}/lineage/events")
+    lineage.write_event_log(events, f"{load.folder}/lineage/events")
     journey = lineage.report_by_source(events)
-    lineage.write_report(journey, f"{run}/lineage/report")
-    write_markdown(build_report(report, rates, alerts, iqr, journey), f"{run}/quality/report")
+    lineage.write_report(journey, f"{load.folder}/lineage/report")
+    write_markdown(build_report(report, rates, alerts, iqr, journey), f"{load.folder}/quality/report")
 
-    # Publish: the manifest is written last; readers follow the latest one.
-    manifest = spark.createDataFrame([(run_id, run, now, json.dumps(counts))],
-                                     "runId string, runDir string, publishedAt timestamp, counts string")
-    manifest.coalesce(1).write.mode("errorifexists").json(f"{root}/_published/{run_id}")
+    load.publish()
     return spark.createDataFrame([(k, int(counts[k])) for k in TABLES], "tableName string, rowsLoaded bigint")
 
 
+def load_facts(f: Feeds, store: Store, since: _dt.date | None = None, as_of=None) -> DataFrame:
+    """Load the facts again for all dates, or from ``since`` on, and replace what the store holds for these dates.
+
+    Stored files of earlier dates stay as they are.  The inventory snapshot of the run date is always replaced whole.
+    Returns the rows loaded per fact and date."""
+    load, day = store.load(), _dt.date.fromisoformat(str(as_of or DEFAULT_AS_OF)[:10])
+    surveys = extract.feedback_extract(f, as_of)
+    if since is not None:
+        surveys = surveys.filter(F.col("submissionDate") >= F.lit(since))
+    sales = facts.fact_sales_from(extract.cleanse_sales(extract.raw_sales_lines(f, since)))
+    loaded = {
+        "saleDate": load.replace_dates("factSales", sales.withColumn("saleMonth", F.date_format("saleDate", "yyyy-MM")), "saleDate", since,
+                                       partition_by="saleMonth"),
+        "submissionDate": load.replace_dates("factFeedback", facts.fact_feedback_from(surveys), "submissionDate", since),
+        "snapshotDate": load.replace_dates("factInventorySnapshot", facts.fact_inventory_snapshot(f, as_of), "snapshotDate", day,
+                                           day + _dt.timedelta(days=1))}
+    load.publish()
+    names = dict(zip(loaded, ("factSales", "factFeedback", "factInventorySnapshot")))
+    counts = None
+    for column, rows in loaded.items():
+        one = rows.groupBy(F.col(column).alias("factDate")).agg(F.count(F.lit(1)).alias("rowsLoaded")).select(
+            F.lit(names[column]).alias("factTable"), "factDate", "rowsLoaded")
+        counts = one if counts is None else counts.unionByName(one)
+    return counts
+
+
+def version_changes(before: DataFrame, after: DataFrame, key: Column, table: str, amount: str | None = None) -> DataFrame:
+    """Rows of a fact that one version added, removed or changed against another, and the columns that differ."""
+    columns = sorted(before.columns)
+    old, new = (df.select(key.alias("rowId"), F.struct(*columns).alias(side)) for df, side in ((before, "old"), (after, "new")))
+    both = old.join(new, "rowId", "full")
+    differ = F.array_compact(F.array(*[F.when(~F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")), F.lit(c)) for c in columns]))
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").when(F.size(differ) > 0, "changed")
+    money = lambda side: F.coalesce(F.col(f"{side}.{amount}"), F.lit(0))
+    moved = (money("new") - money("old") if amount else F.lit(None)).cast("decimal(15,2)")
+    return both.withColumn("change", change).filter("change is not null").select(
+        F.lit(table).alias("factTable"), "rowId", "change",
+        F.when(F.col("change") == "changed", differ).otherwise(F.array().cast("array<string>")).alias("changedColumns"),
+        moved.alias("netAmountChange"))
+
+
+def warehouse_changes(store: Store, before: str, after: str | None = None) -> DataFrame:
+    """What the version ``after`` (the latest if not named) added, removed or changed in sales and feedback since ``before``."""
+    old, new = store.open(before), store.open(after)
+    sales = version_changes(old["factSales"].drop("saleMonth"), new["factSales"].drop("saleMonth"),
+                            F.concat_ws(":", "channelName", F.col("lineId").cast("string")), "factSales", "netAmount")
+    return sales.unionByName(version_changes(old["factFeedback"], new["factFeedback"], F.col("responseId").cast("string"), "factFeedback"))
+
+
 def run_lineage(f: Feeds, root: str, as_of=None) -> DataFrame:
     """Rows in, out and dropped by every step of one run, per data source.
 
@@ -180,84 +186,3 @@ def warehouse_watermark(f: Feeds, as_of=None) -> DataFrame:
              .unionByName(fb.select(F.col("submissionDate").alias("fullDate"))).unionByName(run_date))
     return watermark(facts.fact_sales_from(sales), facts.fact_feedback_from(fb),
                      facts.fact_inventory_snapshot(f, as_of), dates)
-
-
-# ------------------------------------------------------------ incremental
-
-COMMIT_SCHEMA = T.StructType([
-    T.StructField("seq", T.LongType()), T.StructField("runId", T.StringType()),
-    T.StructField("channelName", T.StringType()), T.StructField("inserted", T.LongType()),
-    T.StructField("changed", T.LongType()), T.StructField("removed", T.LongType()),
-    T.StructField("committedAt", T.TimestampType()),
-])
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
-def commit_log(spark: SparkSession, root: str) -> DataFrame:
-    """Per committed run and source: counts of inserted, changed and removed rows."""
-    if not _exists(spark, f"{root}/_commits"):
-        return spark.createDataFrame([], COMMIT_SCHEMA)
-    return spark.read.schema(COMMIT_SCHEMA).option("recursiveFileLookup", True).json(f"{root}/_commits")
-
-
-def current_fact(spark: SparkSession, root: str, columns) -> DataFrame:
-    """The fact as of the last commit: latest committed version per key."""
-    committed = commit_log(spark, root).select("seq").distinct()
-    if not _exists(spark, f"{root}/batches"):
-        return spark.createDataFrame([], T.StructType([]))
-    b = spark.read.parquet(f"{root}/batches").join(F.broadcast(committed), "seq", "left_semi")
-    latest = keep_last(b, list(FACT_KEY), ["seq"])
-    return latest.filter(~F.col("_removed")).select(*columns)
-
-
-def incremental_load(candidates: DataFrame, root: str) -> DataFrame:
-    """One run: bring the committed fact in line with ``candidates`` (the fact
-    rows derivable from the current input) and commit.  Returns the commit rows."""
-    spark = candidates.sparkSession
-    cols = candidates.columns
-    log = commit_log(spark, root)
-    seq = (log.agg(F.max("seq")).first()[0] or 0) + 1
-    run_id = f"load-{seq:08d}-{uuid.uuid4().hex[:6]}"
-    if _exists(spark, f"{root}/batches"):
-        cur = current_fact(spark, root, cols)
-    else:
-        cur = spark.createDataFrame([], candidates.schema)
-    new = candidates.select(*[F.col(c).alias(f"n_{c}") for c in cols])
-    old = cur.select(*[F.col(c).alias(f"o_{c}") for c in cols])
-    cond = [F.col(f"n_{k}") == F.col(f"o_{k}") for k in FACT_KEY]
-    j = new.join(old, cond, "full")
-    has_new, has_old = F.col(f"n_{FACT_KEY[0]}").isNotNull(), F.col(f"o_{FACT_KEY[0]}").isNotNull()
-    same = None
-    for c in cols:
-        eq = F.col(f"n_{c}").eqNullSafe(F.col(f"o_{c}"))
-        same = eq if same is None else same & eq
-    kind = F.when(has_new & ~has_old, "insert").when(has_new & has_old & ~same, "change").when(~has_new & has_old, "remove")
-    delta = j.withColumn("_kind", kind).filter(F.col("_kind").isNotNull())
-    out = delta.select(*[F.coalesce(F.col(f"n_{c}"), F.col(f"o_{c}")).alias(c) if c in FACT_KEY
-                         else F.when(has_new, F.col(f"n_{c}")).alias(c) for c in cols],
-                       (F.col("_kind") == "remove").alias("_removed"), "_kind")
-    path = f"{root}/batches/seq={seq}"
-    out.write.mode("overwrite").parquet(path)
-    written = spark.read.parquet(path)
-    stats = written.groupBy("channelName").agg(
-        F.count_if(F.col("_kind") == "insert").alias("inserted"),
-        F.count_if(F.col("_kind") == "change").alias("changed"),
-        F.count_if(F.col("_kind") == "remove").alias("removed"))
-    commit = stats.select(F.lit(seq).cast("long").alias("seq"), F.lit(run_id).alias("runId"), "channelName",
-                          "inserted", "changed", "removed", F.current_timestamp().alias("committedAt"))
-    if commit.isEmpty():
-        commit = spark.createDataFrame([(seq, run_id, None, 0, 0, 0, _dt.datetime.now(_dt.timezone.utc))], COMMIT_SCHEMA)
-    commit.coalesce(1).write.mode("errorifexists").json(f"{root}/_commits/{seq:08d}")
-    return commit
-
-
-INCREMENTAL_COLUMNS = ("channelName", "lineId", "saleDate", "productSKU", "netAmount")
-
-
-def sales_candidates(f: Feeds) -> DataFrame:
-    return facts.fact_sales_from(extract.sales_lines(f)).select(*INCREMENTAL_COLUMNS)

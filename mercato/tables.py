@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 FEED_TABLES = (
     "stores", "cashiers", "categories", "products", "shoppers", "pos_csv_rows",
@@ -13,6 +14,11 @@ FEED_TABLES = (
 )
 
 
+#: When the rows of a feed arrived; the other tables have no such time.
+ARRIVED = {"pos_csv_rows": "receivedAt", "order_pages": "fetchedAt", "survey_responses": "fetchedAt", "products": "changedAt",
+           "shoppers": "changedAt", "stock_levels": "recordedAt"}
+
+
 @dataclass
 class Feeds:
     """Lazy readers over ``<base>/<table>.parquet``.
@@ -41,6 +47,11 @@ class Feeds:
         merged.update(frames)
         return Feeds(self.spark, self.base, merged)
 
+    def received_before(self, time: str) -> "Feeds":
+        """The feeds as they stood at ``time``."""
+        return self.with_tables(**{name: self.table(name).filter(F.col(column) < F.lit(time).cast("timestamp"))
+                                   for name, column in ARRIVED.items()})
+
 
 def feeds(spark: SparkSession, base: str) -> Feeds:
     return Feeds(spark, base)

@@ -1,18 +1,7 @@
-import json
-
 from mercato import jobs
 from mercato.plans import marts, online_ingest, warehouse
 
 
-def test_latest_published_run(spark, tmp_path):
-    assert warehouse.latest_run(spark, str(tmp_path)) is None
-    for day in (1, 3, 2):
-        folder = tmp_path / "_published" / f"run-{day}"
-        folder.mkdir(parents=True)
-        (folder / "part-0.json").write_text(json.dumps({"runDir": f"runs/{day}", "publishedAt": f"2024-01-0{day}"}))
-    assert warehouse.latest_run(spark, str(tmp_path)) == "runs/3"
-
-
 def test_rows_loaded_count_the_last_published_attempt(spark):
     rows = [("a", 1, "2024-01-01", [("factSales", 5)]), ("a", 2, "2024-01-02", [("factSales", 7), ("factSales", None), ("more", 1)]),
             ("a", 2, "2024-01-02", [("factSales", 7), ("factSales", None), ("more", 1)]), ("a", 3, None, [("factSales", 9)]),
