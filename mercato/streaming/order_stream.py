@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..plans.online_ingest import ORDER_SEQ, order_lines, valid_orders
-from .common import file_stream, read_batches, run_to_end, write_batch
+from .common import file_stream, first_seen, read_batches, run_to_end, stored_batch, write_batch
 
 
 def _order_states(valid: DataFrame) -> DataFrame:
@@ -27,13 +27,9 @@ def _order_states(valid: DataFrame) -> DataFrame:
 
 def upsert_order_stream(spark: SparkSession, landing: str, root: str, schema, files_per_batch: int = 16) -> None:
     def apply(batch: DataFrame, batch_id: int) -> None:
-        valid = valid_orders(batch)
+        valid = stored_batch(valid_orders(batch), f"{root}/valid_orders", batch_id)
         write_batch(_order_states(valid), f"{root}/order_states", batch_id)
-        lines = order_lines(valid)
-        stored = read_batches(spark, f"{root}/lines", before=batch_id)
-        if stored is not None:
-            lines = lines.join(stored.select("lineId"), "lineId", "left_anti")
-        write_batch(lines, f"{root}/lines", batch_id)
+        write_batch(first_seen(order_lines(valid), "lineId", f"{root}/seen", batch_id), f"{root}/lines", batch_id)
 
     stream = file_stream(spark, landing, schema, files_per_batch)
     run_to_end(stream.writeStream.foreachBatch(apply), f"{root}/_checkpoint")

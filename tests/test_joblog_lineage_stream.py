@@ -2,8 +2,12 @@ import datetime as dt
 
 import numpy as np
 
-from mercato.plans import joblog, lineage
-from mercato.streaming.debounce import bursts_batch
+from mercato.plans import facts, joblog, lineage
+from mercato.plans.new_sales import load_new_sales, stored_sales
+from mercato.store import Store
+from mercato.streaming.common import first_seen
+from mercato.streaming.debounce import bursts_batch, debounce_stream
+from mercato.tables import feeds
 
 D = dt.datetime
 
@@ -57,3 +61,39 @@ def test_bursts_match_brute_force(spark):
         start, last, n = t, t, 1
     exp.append((start, last + dt.timedelta(seconds=300), n))
     assert got == exp
+
+
+def test_each_burst_starts_one_incremental_load(spark, sf_small, tmp_path):
+    """Made-up notifications in three bursts; the second goes on after a restart."""
+    f, store, runs = feeds(spark, sf_small).received_before("2024-03-01"), Store(spark, str(tmp_path / "store")), []
+    schema = "eventId bigint, tableName string, receivedAt timestamp"
+
+    def land(*events):
+        spark.createDataFrame([(i, "t", D(2024, month, 1, 0, 0, second)) for i, month, second in events], schema).coalesce(1).write.mode(
+            "append").parquet(str(tmp_path / "landing"))
+
+    def start(burst):
+        runs.append((burst["burstStart"], burst["eventCount"]))
+        load_new_sales(f.received_before(burst["runAt"].isoformat(sep=" ")), store)
+
+    def run(ended):
+        return debounce_stream(spark, str(tmp_path / "landing"), str(tmp_path / "out"), spark.createDataFrame([], schema).schema, 300, start, ended)
+
+    land((1, 1, 0), (2, 1, 30), (2, 1, 30), (3, 2, 0))
+    run(False)
+    land((3, 2, 0), (4, 2, 50), (5, 3, 0))
+    bursts = run(True)
+    assert runs == [(D(2024, 1, 1), 2), (D(2024, 2, 1), 2), (D(2024, 3, 1), 1)]
+    assert sorted((r["burstStart"], r["eventCount"]) for r in bursts.collect()) == runs
+    fact, whole = stored_sales(store), facts.fact_sales(f)
+    assert fact.exceptAll(whole).isEmpty() and whole.exceptAll(fact).isEmpty()
+
+
+def test_batches_read_the_ranges_of_their_own_ids(spark, tmp_path):
+    seen = str(tmp_path / "seen")
+    frame = lambda *ids: spark.createDataFrame([(i,) for i in ids], "id bigint")
+    assert first_seen(frame(1, 2, 5_000_000), "id", seen, 0).count() == 3
+    (tmp_path / "seen" / "_range=5" / "_batch=0" / "broken.parquet").write_text("unreadable")
+    assert [r[0] for r in first_seen(frame(2, 3), "id", seen, 1).collect()] == [3]
+    assert [r[0] for r in first_seen(frame(2, 3), "id", seen, 1).collect()] == [3]  # a repeated batch
+    assert first_seen(frame(3), "id", seen, 2).isEmpty()
