@@ -65,7 +65,7 @@ def test_bursts_match_brute_force(spark):
 
 def test_each_burst_starts_one_incremental_load(spark, sf_small, tmp_path):
     """Made-up notifications in three bursts; the second goes on after a restart."""
-    f, store, runs = feeds(spark, sf_small).received_before("2024-03-01"), Store(spark, str(tmp_path / "store")), []
+    f, store, runs = feeds(spark, sf_small).received_before("2024-12-01"), Store(spark, str(tmp_path / "store")), []
     schema = "eventId bigint, tableName string, receivedAt timestamp"
 
     def land(*events):
@@ -79,11 +79,11 @@ def test_each_burst_starts_one_incremental_load(spark, sf_small, tmp_path):
     def run(ended):
         return debounce_stream(spark, str(tmp_path / "landing"), str(tmp_path / "out"), spark.createDataFrame([], schema).schema, 300, start, ended)
 
-    land((1, 1, 0), (2, 1, 30), (2, 1, 30), (3, 2, 0))
+    land((1, 5, 0), (2, 5, 30), (2, 5, 30), (3, 9, 0))
     run(False)
-    land((3, 2, 0), (4, 2, 50), (5, 3, 0))
+    land((3, 9, 0), (4, 9, 50), (5, 12, 0))
     bursts = run(True)
-    assert runs == [(D(2024, 1, 1), 2), (D(2024, 2, 1), 2), (D(2024, 3, 1), 1)]
+    assert runs == [(D(2024, 5, 1), 2), (D(2024, 9, 1), 2), (D(2024, 12, 1), 1)]
     assert sorted((r["burstStart"], r["eventCount"]) for r in bursts.collect()) == runs
     fact, whole = stored_sales(store), facts.fact_sales(f)
     assert fact.exceptAll(whole).isEmpty() and whole.exceptAll(fact).isEmpty()

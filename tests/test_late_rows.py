@@ -37,7 +37,7 @@ def test_late_lines_match_upload_by_upload_loop(spark):
 
 
 def test_stream_with_restarts_equals_batch(spark, sf_small, tmp_path):
-    f = feeds(spark, sf_small).received_before("2024-03-01")
+    f = feeds(spark, sf_small)
     rows = f.pos_csv_rows.withColumn("day", F.to_date("receivedAt"))
     days = [r[0] for r in rows.select("day").distinct().sort("day").collect()]
     schema = rows.drop("day").schema
@@ -45,11 +45,10 @@ def test_stream_with_restarts_equals_batch(spark, sf_small, tmp_path):
         part = days[k * len(days) // 3: (k + 1) * len(days) // 3]
         landed = rows.filter(F.col("day").isin(part)).drop("day").repartition(1).sortWithinPartitions("receivedAt", "fileName")
         landed.write.mode("append").parquet(str(tmp_path / "landing"))
-        quarantine_stream(spark, str(tmp_path / "landing"), str(tmp_path / "out"), f.stores, f.cashiers, f.products, schema,
-                          delay_days=1)
+        quarantine_stream(spark, str(tmp_path / "landing"), str(tmp_path / "out"), f.stores, f.cashiers, f.products, schema)
     lines = pos_csv_ingest(f).select("lineId", "fileName", "transactionDatetime")
     uploads = f.pos_csv_rows.groupBy("fileName").agg(F.min("receivedAt").alias("receivedAt"))
-    expected = sorted(map(tuple, late_lines(lines, uploads, delay_days=1).collect()))
+    expected = sorted(map(tuple, late_lines(lines, uploads).collect()))
     assert sorted(map(tuple, quarantined(spark, str(tmp_path / "out")).collect())) == expected and expected
     counts = {r["fileName"]: r["lateLines"] for r in late_counts(spark, str(tmp_path / "out")).collect()}
     assert {name: n for name, n in counts.items() if n} == {name: sum(e[1] == name for e in expected) for name in {e[1] for e in expected}}
