@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .plans import dims, extract, facts, feedback_ingest as fbi, joblog, lineage, marts, online_ingest as oi, pos_ingest as pi
-from .plans import quality, report, sales_analysis, staging, warehouse
+from .plans import origins, quality, report, sales_analysis, staging, warehouse
 from .session import run_dir
 from .sources import pos_csv
 from .store import Store
@@ -372,6 +372,11 @@ def star_schema_load(spark, base):
     return warehouse.star_schema_load(_f(spark, base), Store(spark, run_dir(spark, "warehouse")))
 
 
+def sales_line_origin(spark, base):
+    store = Store(spark, run_dir(spark, "sales-origins"))
+    return origins.load_sales_with_origins(_f(spark, base), store)
+
+
 def warehouse_version_diff(spark, base, first_load="2024-10-01"):
     """Publish the facts as of ``first_load`` and those of today as two versions, and compare them."""
     f, store = _f(spark, base), Store(spark, run_dir(spark, "warehouse-versions"))

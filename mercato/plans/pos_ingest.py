@@ -134,6 +134,7 @@ def numbered_lines(rows: DataFrame, stores: DataFrame, cashiers: DataFrame) -> D
         F.when(F.col("lineValid"), F.first("storeNum").over(w)).alias("hdrStore"),
         F.when(F.col("lineValid"), F.first("cashierNum").over(w)).alias("hdrCashier"),
         F.when(F.col("lineValid"), F.first("ts").over(w)).alias("hdrTs"),
+        F.when(F.col("lineValid"), F.first("lineNo").over(w)).alias("hdrLineNo"),
     )
     # Fixed-size registers (40 stores, 400 cashiers): broadcast lookups.
     known_stores = F.broadcast(stores.select(F.col("storeId").alias("_sid"), F.lit(True).alias("storeKnown")))
