@@ -341,13 +341,18 @@ def job_history(spark, base):
 
 
 def stale_job_reconciliation(spark, base):
-    return joblog.stale_job_reconciliation(_f(spark, base).ingest_jobs)
+    return joblog.reconcile(_f(spark, base).ingest_jobs, Store(spark, run_dir(spark, "job-log")))
 
 
 # -------------------------------------------------------------- lineage
 
 def lineage_report_by_source(spark, base):
-    return lineage.report_by_source(_f(spark, base).lineage_log)
+    """The journeys of all sources; event log and report are written as JSON."""
+    events, path = _f(spark, base).lineage_log, run_dir(spark, "lineage")
+    report = lineage.report_by_source(events)
+    lineage.write_event_log(events, f"{path}/events")
+    lineage.write_report(report, f"{path}/report")
+    return report
 
 
 def lineage_chain(spark, base):
@@ -403,16 +408,15 @@ def regional_comparison_csv_export(spark, base):
 
 
 def late_row_quarantine(spark, base):
-    from .streaming.late_rows import late_lines
+    from .streaming.late_rows import quarantine
     f = _f(spark, base)
     lines = pi.pos_csv_ingest(f).select("lineId", "fileName", "transactionDatetime")
     uploads = f.pos_csv_rows.groupBy("fileName").agg(F.min("receivedAt").alias("receivedAt"))
-    return late_lines(lines, uploads)
-
+    return quarantine(lines, uploads, Store(spark, run_dir(spark, "late-lines")))
 
 
 def pos_upload_read(spark, base):
-    return pos_csv.data_lines(_f(spark, base).csv_uploads)
+    return pos_csv.load_uploads(_f(spark, base).csv_uploads, Store(spark, run_dir(spark, "csv-uploads")))
 
 
 def pos_upload_preview(spark, base):

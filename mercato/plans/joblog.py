@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ..operators.dedup import keep_last
 from ..operators.paging import page
 from ..session import as_of_date, as_of_ts
+from ..store import Store
 
 # Sources shown on the health panel, in display order.
 HEALTH_SOURCES = ("pos", "online", "inventory", "feedback")
@@ -76,5 +77,9 @@ def reconciled_log(jobs: DataFrame, as_of=None) -> DataFrame:
         "updatedAt", F.when(F.col("changed"), as_of_ts(as_of)).otherwise(F.col("updatedAt"))).drop("newStatus", "changed")
 
 
-def write_job_log(jobs: DataFrame, path: str) -> None:
-    jobs.write.mode("overwrite").parquet(path)
+def reconcile(jobs: DataFrame, store: Store, as_of=None) -> DataFrame:
+    """Store the job log with stale jobs marked failed; returns every job's status before and after."""
+    load = store.load()
+    load.replace("jobLog", reconciled_log(jobs, as_of))
+    load.publish()
+    return stale_job_reconciliation(jobs, as_of)

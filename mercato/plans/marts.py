@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ..functions.numeric import exact_ratio, mean_of, plain_number, rounded_mean
 from ..operators.ranking import competition_rank, small_rank, top_k_with_ties
-from ..session import as_of_date
+from ..session import as_of_date, checkpoint_df
 
 DEFAULT_STATUSES = ("completed",)
 TURNOVER_THRESHOLD = 2.0
@@ -141,12 +141,13 @@ def _product_columns(df: DataFrame) -> DataFrame:
 
 def product_revenue_rank(sales: DataFrame) -> DataFrame:
     """Revenue, units and competition rank per (product name, category)."""
-    ranked = competition_rank(_product_groups(sales), [("_rev", True)], "revenueRank")
+    # One row per product name: kept, since ranking reads them twice.
+    ranked = competition_rank(checkpoint_df(_product_groups(sales)), [("_rev", True)], "revenueRank")
     return _product_columns(ranked)
 
 
 def top10_products(sales: DataFrame, k: int = 10) -> DataFrame:
-    top = top_k_with_ties(_product_groups(sales), [("_rev", True)], k, "revenueRank")
+    top = top_k_with_ties(checkpoint_df(_product_groups(sales)), [("_rev", True)], k, "revenueRank")
     return _product_columns(top).orderBy("revenueRank", "productName", "categoryName")
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..plans.pos_ingest import REQUIRED_COLUMNS
+from ..store import Store
 
 #: A field and what ends it.  Quotes wrap a field only if they stand at its very
 #: start and end; anywhere else they are plain text.
@@ -87,6 +88,20 @@ def data_lines(uploads: DataFrame) -> DataFrame:
     return parse_uploads(uploads).filter(F.col("reason").isNull()).drop("reason", "missing")
 
 
+def load_uploads(uploads: DataFrame, store: Store) -> DataFrame:
+    """Parse uploads once and store their data lines, the refused uploads with their reasons, and the
+    number of data lines of each accepted one; returns the data lines."""
+    load = store.load()
+    parsed, _ = load.write("stage/parsed", parse_uploads(uploads))
+    lines = load.replace("dataLines", parsed.filter(F.col("reason").isNull()).drop("reason", "missing"))
+    refused = load.replace("refusedUploads", parsed.filter(F.col("reason").isNotNull()).select("uploadId", "reason", "missing"))
+    accepted = uploads.select("uploadId").join(refused, "uploadId", "left_anti")
+    counts = lines.groupBy("uploadId").agg(F.count(F.lit(1)).alias("dataLines"))
+    load.replace("uploadCounts", accepted.join(counts, "uploadId", "left").select("uploadId", F.coalesce("dataLines", F.lit(0)).alias("dataLines")))
+    load.publish()
+    return lines
+
+
 def refused_uploads(uploads: DataFrame) -> DataFrame:
     """``uploadId``, ``reason`` and ``missing`` columns of the refused uploads."""
     return parse_uploads(uploads).filter(F.col("reason").isNotNull()).select("uploadId", "reason", "missing")

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from ..operators.ranking import exclusive_prefix_max
 from ..plans.pos_ingest import accepted_lines, annotate_lines
+from ..store import Store
 from .common import file_stream, first_seen, read_batches, run_to_end, stored_batch, write_batch
 
 DEFAULT_DELAY_DAYS = 7
@@ -38,6 +39,15 @@ def late_lines(lines: DataFrame, uploads: DataFrame, delay_days: int = DEFAULT_D
             .select("lineId", "fileName", "transactionDatetime", "watermark"))
 
 
+def quarantine(lines: DataFrame, uploads: DataFrame, store: Store, delay_days: int = DEFAULT_DELAY_DAYS) -> DataFrame:
+    """Store the late lines of a whole history and their number per upload; returns the late lines."""
+    load = store.load()
+    late = load.replace("lateLines", late_lines(lines, uploads, delay_days))
+    load.replace("lateCounts", late.groupBy("fileName").agg(F.count(F.lit(1)).alias("lateLines")))
+    load.publish()
+    return late
+
+
 def split_batch(lines: DataFrame, uploads: DataFrame, latest: int | None, delay_days: int) -> DataFrame:
     """``lines`` of a few uploads with their upload's ``watermark``; ``latest`` is the latest
     time (in microseconds) in all uploads before these."""
