@@ -12,8 +12,9 @@ are compared with its hub, the document that shares the most buckets with others
 as the original of many edited copies does.  Those that differ from the hub go on
 to the next round among themselves, until a round links no more documents.  So no
 pairs within a group of copies are listed.  Buckets whose texts are still in several
-classes are then searched by their rarest shingles, which finds every similar pair
-of different classes.  Links are then joined to classes.
+classes are then searched by what sets each text apart from the hub: similar texts
+share rare ones of these differences, which finds every similar pair of different classes
+in a bucket.  Links are then joined to classes.
 
 Texts with fewer words than a shingle are one shingle.  Null texts and those
 without words are in a class of their own each.  A null id counts as larger than
@@ -111,6 +112,12 @@ def signed(docs: DataFrame, size: int) -> DataFrame:
         sign, "_id long, _part int, same long, too long, bands array<long>"), "near-duplicates")
 
 
+def with_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """``pairs`` with the ``text`` of the ``member`` and the ``other`` text, that of the ``leader``."""
+    return pairs.join(texts, F.col("member") == F.col("key")).drop("key").join(
+        texts.withColumnRenamed("text", "other"), F.col("leader") == F.col("key")).drop("key")
+
+
 def verified(pairs: DataFrame, texts: DataFrame, size: int, similarity: float) -> DataFrame:
     """The ``pairs`` (``member``, ``leader``) whose ``texts`` (``key``, ``text``) are similar enough."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,68 +130,107 @@ def verified(pairs: DataFrame, texts: DataFrame, size: int, similarity: float) -
                     for i in range(batch.num_rows)]
             yield batch.select(["member", "leader"]).filter(pa.array(near, pa.bool_()))
 
-    both = pairs.join(texts, F.col("member") == F.col("key")).drop("key").join(
-        texts.withColumnRenamed("text", "other"), F.col("leader") == F.col("key")).drop("key")
-    return both.mapInArrow(compare, pairs.select("member", "leader").schema)
+    return with_texts(pairs, texts).mapInArrow(compare, pairs.select("member", "leader").schema)
 
 
-def rare_shingles(texts: DataFrame, size: int, similarity: float) -> DataFrame:
-    """``key``, ``root``, ``shingle`` and ``excess`` for the rarest shingles of each text.
+def differences(crowds: DataFrame, texts: DataFrame, size: int) -> DataFrame:
+    """What sets each ``member`` of ``crowds`` apart from its ``leader``.
 
-    Let a and b be the shares of two texts' weights before their first common
-    shingle, in any order that holds for all texts.  Their similarity is at most
-    1 / (1 + a/(1-a) + b/(1-b)).  With a/(1-a) as ``excess``, similar texts so have
-    a common shingle where both add up to 1/similarity - 1 at most.  Rare shingles
-    come first, so that a passage that many texts share brings few of them together.
+    ``elements`` are hashes of the leader with a shingle that only one of the two has.
+    ``changes`` holds the weight of a shingle that only the member has, and -1 for one that
+    only the leader has.  One more element, with a change of 0, is common to all
+    members of a leader.  ``total`` is the weight of all shingles of the member.
     """
-    def shingled(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-        data, offsets = text_bytes(batch.column("text"))
-        for a, b in row_chunks(offsets):
-            yield a, *weighted_shingles(*word_codes(data[offsets[a]: offsets[b]], offsets[a: b + 1] - offsets[a]), size)
+    def differ(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            n = batch.num_rows
+            own, theirs = [weighted_shingles(*word_codes(*text_bytes(batch.column(name))), size) for name in ("text", "other")]
+            ids, parts = [np.asarray(x.to_numpy(zero_copy_only=False)).astype(np.int64).view(np.uint64)
+                          for x in batch.column("leader").flatten()]
+            salt = mixed(mixed(ids) + parts)
+            rows, shingles = np.r_[own[0], theirs[0]], np.r_[own[1], theirs[1]]
+            changes = np.r_[own[2], np.full(len(theirs[0]), -1.0)]
+            order = np.lexsort((shingles, rows))
+            rows, shingles, changes = rows[order], shingles[order], changes[order]
+            twice = (rows[1:] == rows[:-1]) & (shingles[1:] == shingles[:-1])
+            alone = ~(np.r_[False, twice] | np.r_[twice, False])[:len(rows)]
+            rows, elements, changes = rows[alone], mixed(shingles[alone] + salt[rows[alone]]), changes[alone]
+            ends = np.searchsorted(rows, np.arange(n), side="right")
+            elements, changes = np.insert(elements, ends, mixed(salt)), np.insert(changes, ends, 0.0)
+            offsets = pa.array(np.r_[0, ends + np.arange(1, n + 1)].astype(np.int32))
+            yield pa.RecordBatch.from_pydict({
+                "key": batch.column("member"), "root": batch.column("root"), "leader": batch.column("leader"),
+                "total": np.bincount(own[0], own[2], n), "elements": pa.ListArray.from_arrays(offsets, pa.array(elements.view(np.int64))),
+                "changes": pa.ListArray.from_arrays(offsets, pa.array(changes))})
+
+    key = texts.schema["key"].dataType.simpleString()
+    return with_texts(crowds, texts).mapInArrow(
+        differ, f"key {key}, root {key}, leader {key}, total double, elements array<long>, changes array<double>")
+
 
+def rare_differences(apart: DataFrame, similarity: float) -> DataFrame:
+    """``key``, ``root``, ``element`` and ``excess`` for the rarest of the ``differences`` of each text.
+
+    Let a and b be the shares of two texts' weights on shingles that the other lacks.
+    Their similarity is at most 1 / (1 + a/(1-a) + b/(1-b)).  Take the differences
+    from a leader of both, in any order that holds for all texts.  Those of one text before
+    the first common one are shingles that just one of the two texts has: a gained shingle
+    counts in the text itself, a lost one at least once in the other, whose total is
+    at most that of the heaviest member.  With what they add to the sum as ``excess``,
+    similar texts have a common difference where both add up to 1/similarity - 1 at most.
+    Rare ones come first, so edits that few copies share decide, not the text that all share.
+    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(COUNTERS, np.int64)
         for batch in batches:
-            for _, _, shingles, _ in shingled(batch):
-                total += np.bincount((shingles % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
+            elements = batch.column("elements").flatten().to_numpy().view(np.uint64)
+            total += np.bincount((elements % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
         at = np.flatnonzero(total)
         yield pa.RecordBatch.from_pydict({"counter": at.astype(np.int32), "n": total[at]})
 
-    counted = texts.select("text").mapInArrow(count, "counter int, n long").groupBy("counter").agg(
+    counted = apart.select("elements").mapInArrow(count, "counter int, n long").groupBy("counter").agg(
         F.sum("n").alias("n")).filter("n > 1").toArrow()
     often = np.ones(COUNTERS, np.int64)
     often[counted.column("counter").to_numpy()] = counted.column("n").to_numpy()
-    shared = texts.sparkSession.sparkContext.broadcast(often)
+    shared = apart.sparkSession.sparkContext.broadcast(often)
+
+    def odds(share: np.ndarray) -> np.ndarray:
+        return np.where(share < 1, share / np.maximum(1 - share, ROUNDING), np.inf)
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for begin, rows, shingles, weights in shingled(batch):
-                n = shared.value[(shingles % np.uint64(COUNTERS)).astype(np.int64)]
-                order = np.lexsort((shingles, n, rows))
-                shingles, weights, n = shingles[order], weights[order], n[order]
-                upto, first = np.r_[0, np.cumsum(weights)], np.searchsorted(rows, rows)
-                before = upto[:-1] - upto[first]
-                excess = before / (upto[np.searchsorted(rows, rows, side="right")] - upto[:-1])
-                rare = np.flatnonzero((excess <= 1 / similarity - 1 + ROUNDING) & (n > 1))
-                at = pa.array(rows[rare] + begin)
-                yield pa.RecordBatch.from_pydict({"key": batch.column("key").take(at), "root": batch.column("root").take(at),
-                                                  "shingle": shingles[rare].view(np.int64), "excess": excess[rare]})
-
-    key = texts.schema["key"].dataType.simpleString()
-    return texts.mapInArrow(choose, f"key {key}, root {key}, shingle long, excess double")
-
-
-def pairs_between(texts: DataFrame, size: int, similarity: float) -> DataFrame:
-    """``member`` and ``leader``: texts of different ``root`` that may be similar enough."""
+            sizes = batch.column("elements").value_lengths().to_numpy()
+            rows = np.repeat(np.arange(batch.num_rows), sizes)
+            elements = batch.column("elements").flatten().to_numpy().view(np.uint64)
+            n = shared.value[(elements % np.uint64(COUNTERS)).astype(np.int64)]
+            order = np.lexsort((elements, n, rows))
+            elements, n, changes = elements[order], n[order], batch.column("changes").flatten().to_numpy()[order]
+            first = (np.cumsum(sizes) - sizes)[rows]
+            gained, lost = [np.r_[0, np.cumsum(x)] for x in (np.maximum(changes, 0), np.maximum(-changes, 0))]
+            total, heaviest = [batch.column(name).to_numpy()[rows] for name in ("total", "heaviest")]
+            excess = odds((gained[:-1] - gained[first]) / total) + odds((lost[:-1] - lost[first]) / heaviest)
+            rare = np.flatnonzero((excess <= 1 / similarity - 1 + ROUNDING) & (n > 1))
+            at = pa.array(rows[rare])
+            yield pa.RecordBatch.from_pydict({"key": batch.column("key").take(at), "root": batch.column("root").take(at),
+                                              "element": elements[rare].view(np.int64), "excess": excess[rare]})
+
+    key = apart.schema["key"].dataType.simpleString()
+    heaviest = apart.groupBy("leader").agg(F.max("total").alias("heaviest"))
+    return apart.join(heaviest, "leader").select("key", "root", "total", "heaviest", "elements", "changes").mapInArrow(
+        choose, f"key {key}, root {key}, element long, excess double")
+
+
+def pairs_between(crowds: DataFrame, texts: DataFrame, size: int, similarity: float) -> DataFrame:
+    """``member`` and ``leader``: texts of one leader and different ``root`` that may be similar enough."""
     most = 1 / similarity - 1 + 2 * ROUNDING
-    rare = stored(rare_shingles(texts, size, similarity), "near-duplicates")
-    groups = stored(rare.groupBy("shingle", "root").agg(F.min("excess").alias("least")), "near-duplicates")
+    rare = stored(rare_differences(stored(differences(crowds, texts, size), "near-duplicates"), similarity), "near-duplicates")
+    groups = stored(rare.groupBy("element", "root").agg(F.min("excess").alias("least")), "near-duplicates")
     # one of the two has at most half of the sum
-    low = groups.filter(F.col("least") <= most / 2).toDF("shingle", "low", "least_low")
-    met = low.join(groups, "shingle").filter((F.col("low") != F.col("root")) & (F.col("least_low") + F.col("least") <= most))
-    met = met.select("shingle", F.least("low", "root").alias("one"), F.greatest("low", "root").alias("two")).distinct()
-    ones, twos = rare.toDF("member", "one", "shingle", "excess"), rare.toDF("leader", "two", "shingle", "other")
-    return met.join(ones, ["shingle", "one"]).join(twos, ["shingle", "two"]).filter(
+    low = groups.filter(F.col("least") <= most / 2).toDF("element", "low", "least_low")
+    met = low.join(groups, "element").filter((F.col("low") != F.col("root")) & (F.col("least_low") + F.col("least") <= most))
+    met = met.select("element", F.least("low", "root").alias("one"), F.greatest("low", "root").alias("two")).distinct()
+    ones, twos = rare.toDF("member", "one", "element", "excess"), rare.toDF("leader", "two", "element", "other")
+    return met.join(ones, ["element", "one"]).join(twos, ["element", "two"]).filter(
         F.col("excess") + F.col("other") <= most).select("member", "leader").distinct()
 
 
@@ -198,24 +244,24 @@ def links(signs: DataFrame, docs: DataFrame, size: int, similarity: float) -> Da
     keys = buckets.select(F.col("member").alias("key")).distinct()
     texts = stored(docs.select(F.struct("_id", "_part").alias("key"), "text").join(keys, "key", "left_semi")
                    .dropDuplicates(["key"]), "near-duplicates")
-    found, every = None, buckets
+    found, led_first = None, None
     while True:
         led = buckets.groupBy("band", "value").agg(F.min(F.struct("rank", "member")).alias("first"))
         led = led.select("band", "value", F.col("first.member").alias("leader"))
         open_pairs = stored(buckets.join(led, ["band", "value"]).filter("member != leader"), "near-duplicates")
+        led_first = open_pairs if led_first is None else led_first
         near = stored(verified(open_pairs.select("member", "leader").distinct(), texts, size, similarity), "near-duplicates")
         found = near if found is None else found.unionByName(near)
         if near.isEmpty():
             break
         buckets = open_pairs.join(near, ["member", "leader"], "left_anti").drop("leader")
     roots = components(found).select(F.col("node").alias("member"), "root")
-    every = stored(every.join(roots, "member", "left").select("band", "value", "member", F.coalesce("root", "member").alias("root")),
-                   "near-duplicates")
-    parted = every.groupBy("band", "value").agg(F.count(F.lit(1)).alias("n"), F.min("root").alias("a"), F.max("root").alias("b"))
-    left = every.join(parted.filter("n > 2 and a < b").select("band", "value"), ["band", "value"]).select(
-        F.col("member").alias("key"), "root").distinct()
-    left = stored(texts.join(left, "key"), "near-duplicates")
-    pairs = stored(pairs_between(left, size, similarity), "near-duplicates")
+    crowds = stored(led_first.join(roots, "member", "left").select(
+        "band", "value", "member", "leader", F.coalesce("root", "member").alias("root")), "near-duplicates")
+    parted = crowds.groupBy("band", "value").agg(F.min("root").alias("a"), F.max("root").alias("b")).filter("a < b")
+    crowds = stored(crowds.join(parted.select("band", "value"), ["band", "value"], "left_semi").select(
+        "member", "leader", "root").distinct(), "near-duplicates")
+    pairs = stored(pairs_between(crowds, texts, size, similarity), "near-duplicates")
     return found.unionByName(stored(verified(pairs, texts, size, similarity), "near-duplicates"))
 
 
