@@ -226,12 +226,14 @@ def pairs_between(crowds: DataFrame, texts: DataFrame, size: int, similarity: fl
     rare = stored(rare_differences(stored(differences(crowds, texts, size), "near-duplicates"), similarity), "near-duplicates")
     groups = stored(rare.groupBy("element", "root").agg(F.min("excess").alias("least")), "near-duplicates")
     # one of the two has at most half of the sum
-    low = groups.filter(F.col("least") <= most / 2).toDF("element", "low", "least_low")
-    met = low.join(groups, "element").filter((F.col("low") != F.col("root")) & (F.col("least_low") + F.col("least") <= most))
-    met = met.select("element", F.least("low", "root").alias("one"), F.greatest("low", "root").alias("two")).distinct()
+    low = groups.filter(F.col("least") <= most / 2).select("element", F.struct("root", "least").alias("low"))
+    high = groups.select("element", F.struct("root", "least").alias("high"))
+    met = low.join(high, "element").filter((F.col("low.root") != F.col("high.root")) & (F.col("low.least") + F.col("high.least") <= most))
+    met = met.select("element", F.least("low", "high").alias("a"), F.greatest("low", "high").alias("b")).distinct().select(
+        "element", F.col("a.root").alias("one"), F.col("a.least").alias("least_one"), F.col("b.root").alias("two"), F.col("b.least").alias("least_two"))
     ones, twos = rare.toDF("member", "one", "element", "excess"), rare.toDF("leader", "two", "element", "other")
-    return met.join(ones, ["element", "one"]).join(twos, ["element", "two"]).filter(
-        F.col("excess") + F.col("other") <= most).select("member", "leader").distinct()
+    first = met.join(ones, ["element", "one"]).filter(F.col("excess") + F.col("least_two") <= most)
+    return first.join(twos, ["element", "two"]).filter(F.col("excess") + F.col("other") <= most).select("member", "leader").distinct()
 
 
 def links(signs: DataFrame, docs: DataFrame, size: int, similarity: float) -> DataFrame:
