@@ -81,7 +81,7 @@ def feedback_ingest_summary(spark, base):
 
 
 def staging_load(spark, base, as_of=None):
-    return staging.staging_load(_f(spark, base), run_dir(spark, "staging"), as_of)
+    return staging.staging_load(_f(spark, base), Store(spark, run_dir(spark, "staging")), as_of)
 
 
 def feed_reconciliation(spark, base):
@@ -424,7 +424,8 @@ def pos_upload_preview(spark, base):
 
 
 def online_page_counters(spark, base):
-    return oi.page_counters(_f(spark, base).order_pages)
+    """Per page; the log of polls and the refused orders are stored beside it."""
+    return oi.log_polls(_f(spark, base).order_pages, Store(spark, run_dir(spark, "order-polls")))
 
 
 def dim_product_scd2_merge(spark, base, first_load="2023-12-01", as_of=None):

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ..functions.parse import blank_or_null, decimal_text, iso_timestamp, whole_number
 from ..operators.dedup import keep_first
+from ..store import Store
 from ..tables import Feeds
 from .pos_ingest import MAX_AMOUNT, MAX_GROSS
 
@@ -64,6 +65,18 @@ def valid_orders(pages: DataFrame) -> DataFrame:
     return parsed.filter(valid)
 
 
+def refused_orders(pages: DataFrame) -> DataFrame:
+    """Every fetched order that fails validation, as it came, with its ``errors``."""
+    parsed, _ = _parsed_orders(pages)
+    errors = [F.when(blank_or_null(c), F.lit(f"{c} is missing")) for c in ORDER_FIELDS]
+    errors += [
+        F.when(~blank_or_null("onlineOrderId") & ~F.coalesce(F.col("orderId") > 0, F.lit(False)),
+               F.lit("onlineOrderId is not a whole number above 0")),
+        F.when(~blank_or_null("orderDatetime") & F.col("orderTs").isNull(), F.lit("orderDatetime is not a date")),
+        F.when(F.col("orderTs") > F.col("fetchedAt"), F.lit("orderDatetime is later than the fetch"))]
+    return parsed.select(*ORDER_SEQ, *ORDER_FIELDS, F.array_compact(F.array(*errors)).alias("errors")).filter(F.size("errors") > 0)
+
+
 def upsert_orders(valid: DataFrame) -> DataFrame:
     """Staging orders: customer from the first valid occurrence, the four
     mutable fields from the last one."""
@@ -169,3 +182,27 @@ def page_counters(pages: DataFrame) -> DataFrame:
     ok = F.coalesce("validOrders", F.lit(0)).cast("bigint")
     return sizes.join(valid, ["pollId", "page"], "left").select(
         "pollId", "page", orders.alias("pageOrders"), ok.alias("validOrders"), (orders - ok).alias("errorOrders"))
+
+
+def poll_log(pages: DataFrame, counters: DataFrame) -> DataFrame:
+    """One row per poll: the totals that the feed announced, and what was fetched of them.
+
+    ``counters`` are the ``page_counters`` of ``pages``."""
+    announced = pages.groupBy("pollId").agg(
+        F.min("fetchedAt").alias("startedAt"), F.max("fetchedAt").alias("endedAt"),
+        F.max("totalPages").alias("totalPages"), F.max("totalOrders").alias("totalOrders"))
+    fetched = counters.groupBy("pollId").agg(
+        F.count(F.lit(1)).alias("pagesFetched"), F.sum("pageOrders").alias("ordersFetched"),
+        F.sum("validOrders").alias("validOrders"), F.sum("errorOrders").alias("errorOrders"))
+    return announced.join(fetched, "pollId").withColumn(
+        "status", F.when(F.col("pagesFetched") >= F.col("totalPages"), "completed").otherwise("incomplete"))
+
+
+def log_polls(pages: DataFrame, store: Store) -> DataFrame:
+    """The ``page_counters``, stored together with a row per poll and the refused orders."""
+    load = store.load()
+    counters = load.replace("orderPages", page_counters(pages))
+    load.replace("orderPolls", poll_log(pages, counters))
+    load.replace("refusedOrders", refused_orders(pages))
+    load.publish()
+    return counters

@@ -1,8 +1,10 @@
 """One staging store for all three feeds, and an account of every sales line.
 
-A staging run ingests uploads, then online orders, then surveys.  Each table is
-written whole below the run's folder from the whole input, so a second run over the
-same input gives equal tables, and a stopped run leaves the tables of others alone.
+A staging run ingests uploads, then online orders, then surveys, and publishes all
+tables as one version of a store.  Staging tables and refused rows are made from the
+whole input.  The job log grows: a run adds the uploads, polls and survey runs that it
+does not hold yet.  So a second run over the same input changes no table, and a stopped
+run leaves the version before it in place.
 """
 
 from __future__ import annotations
@@ -10,50 +12,54 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import as_of_ts
+from ..store import Load, Store
 from ..tables import Feeds
 from . import feedback_ingest as surveys
 from . import online_ingest as online
 from . import pos_ingest as pos
 
+#: The staging tables of a run.
+TABLES = ("posTransaction", "posTransactionLine", "onlineOrder", "onlineOrderLine", "customer", "product", "feedbackSurvey")
+
 
 def _store(df: DataFrame, path: str) -> DataFrame:
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def staging_load(f: Feeds, root: str, as_of=None) -> DataFrame:
-    """Write the staging tables, refused rows and job-log rows below ``root``.
+def _log(load: Load, name: str, jobs: DataFrame, key: str) -> None:
+    """Append the ``jobs`` that the stored log ``name`` does not hold."""
+    if name in load.tables:
+        jobs = jobs.join(load.store.read(load.tables[name]).select(key), key, "left_anti").select(jobs.columns)
+    load.append(name, jobs)
+
+
+def staging_load(f: Feeds, store: Store, as_of=None) -> DataFrame:
+    """Publish the staging tables, the refused rows of each feed and the job log as one version of ``store``.
 
     Returns the rows that each staging table holds."""
-    def table(name: str, df: DataFrame) -> DataFrame:
-        return _store(df, f"{root}/tables/{name}")
-
-    uploads = _store(pos.annotate_lines(f.pos_csv_rows, f.stores, f.cashiers, f.products), f"{root}/parsed/uploads")
-    orders = _store(online.valid_orders(f.order_pages), f"{root}/parsed/orders")
-    lines = online.order_lines(orders)
-    stored = {
-        "posTransaction": table("posTransaction", pos.stored_headers(uploads)),
-        "posTransactionLine": table("posTransactionLine", pos.accepted_lines(uploads)),
-        "onlineOrder": table("onlineOrder", online.upsert_orders(orders)),
-        "onlineOrderLine": table("onlineOrderLine", lines)}
-    stored["customer"] = table("customer", f.shoppers.select("customerId").union(orders.select("customerId")).distinct())
-    stored["product"] = table("product", f.products.select("productSKU").union(
-        stored["onlineOrderLine"].select("productSKU")).distinct())
-    judged = _store(surveys.judge_deliveries(f.survey_responses, stored["customer"], stored["onlineOrder"], as_of),
-                    f"{root}/parsed/surveys")
-    stored["feedbackSurvey"] = table("feedbackSurvey", surveys.accepted_surveys(judged))
-
-    _store(pos.error_report(uploads), f"{root}/refused/uploads")
-    _store(judged.filter(F.col("refusal").isNotNull()), f"{root}/refused/surveys")
-    _store(pos.job_counters(uploads), f"{root}/jobs/uploads")
-    _store(online.page_counters(f.order_pages), f"{root}/jobs/orders")
-    _store(surveys.ingest_summary(judged), f"{root}/jobs/surveys")
-
-    counts = None
-    for name, df in stored.items():
-        one = df.agg(F.count(F.lit(1)).alias("rowsStored")).select(F.lit(name).alias("tableName"), "rowsStored")
-        counts = one if counts is None else counts.unionByName(one)
-    return counts
+    load = store.load()
+    uploads, _ = load.write("parsed/uploads", pos.annotate_lines(f.pos_csv_rows, f.stores, f.cashiers, f.products))
+    orders, _ = load.write("parsed/orders", online.valid_orders(f.order_pages))
+    load.replace("posTransaction", pos.stored_headers(uploads))
+    load.replace("posTransactionLine", pos.accepted_lines(uploads))
+    stored_orders = load.replace("onlineOrder", online.upsert_orders(orders))
+    lines = load.replace("onlineOrderLine", online.order_lines(orders))
+    customers = load.replace("customer", f.shoppers.select("customerId").union(orders.select("customerId")).distinct())
+    load.replace("product", f.products.select("productSKU").union(lines.select("productSKU")).distinct())
+    judged, _ = load.write("parsed/surveys", surveys.judge_deliveries(f.survey_responses, customers, stored_orders, as_of))
+    load.replace("feedbackSurvey", surveys.accepted_surveys(judged))
+    counts = [(name, load.tables[name]["rowsLoaded"]) for name in TABLES]
+
+    load.replace("refusedUploadFields", pos.error_report(uploads))
+    load.replace("refusedOrders", online.refused_orders(f.order_pages))
+    load.replace("refusedSurveys", judged.filter(F.col("refusal").isNotNull()))
+    _log(load, "uploadJobs", pos.job_counters(uploads), "fileName")
+    _log(load, "pollJobs", online.poll_log(f.order_pages, online.page_counters(f.order_pages)), "pollId")
+    _log(load, "surveyJobs", surveys.ingest_summary(judged).withColumn("ranAt", as_of_ts(as_of)), "ranAt")
+    load.publish()
+    return store.spark.createDataFrame(counts, "tableName string, rowsStored bigint")
 
 
 def line_outcomes(f: Feeds) -> DataFrame:

@@ -1,15 +1,55 @@
+import datetime
+import os
+
 from pyspark.sql import functions as F
 
 from mercato import jobs
+from mercato.plans.online_ingest import ORDER_FIELDS, log_polls, valid_orders
+from mercato.plans.staging import staging_load
+from mercato.store import Store
+from mercato.tables import feeds
 
 
-def test_staging_tables_equal_their_jobs(spark, sf_small):
-    got = {r["tableName"]: r["rowsStored"] for r in jobs.staging_load(spark, sf_small).collect()}
-    again = {r["tableName"]: r["rowsStored"] for r in jobs.staging_load(spark, sf_small).collect()}
-    assert got == again and len(got) == 7
+def test_staging_tables_equal_their_jobs(spark, sf_small, tmp_path):
+    store, f = Store(spark, str(tmp_path)), feeds(spark, sf_small)
+    got = {r["tableName"]: r["rowsStored"] for r in staging_load(f, store).collect()}
+    first = store.open()
     for table, job in (("posTransactionLine", jobs.pos_csv_ingest), ("onlineOrder", jobs.online_order_ingest),
                        ("onlineOrderLine", jobs.online_order_lines), ("feedbackSurvey", jobs.feedback_ingest)):
-        assert got[table] == job(spark, sf_small).count()
+        assert got[table] == first[table].count() == job(spark, sf_small).count()
+    errors = f.order_pages.select(F.explode("data")).count() - valid_orders(f.order_pages).count()
+    assert first["refusedOrders"].count() == errors > 0
+    assert first["pollJobs"].agg(F.sum("errorOrders")).first()[0] == errors
+
+    assert got == {r["tableName"]: r["rowsStored"] for r in staging_load(f, store).collect()}
+    again = store.open()
+    assert store.manifest()["version"] == 2 and set(again) == set(first)
+    for t in first:
+        old, new = [df.select(F.to_json(F.struct("*"))) for df in (first[t], again[t])]
+        assert old.count() == new.count() and new.exceptAll(old).isEmpty(), t
+
+
+def test_refused_orders_and_polls(spark, tmp_path):
+    """Orders made up for the test, each with one fault but the first, and a poll that stopped after one of two pages."""
+    good = ("1", "CUST-000001", "2024-03-01T10:00:00Z", "Ontario", "shipped", "card", [])
+    orders = [good, ("x1", *good[1:]), ("-3", *good[1:]), ("2", " ", *good[2:]), ("3", "CUST-000001", "soon", *good[3:]),
+              ("4", "CUST-000001", "2024-03-09T10:00:00Z", *good[3:]), None]
+    at = datetime.datetime(2024, 3, 2)
+    schema = feeds(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")).order_pages.select(
+        "pollId", "fetchedAt", "page", "limit", "totalOrders", "totalPages", "data").schema
+    pages = spark.createDataFrame([(1, at, 1, 100, 7, 2, orders), (2, at, 1, 100, 0, 1, [])], schema)
+    store = Store(spark, str(tmp_path))
+    counted = {r["pollId"]: (r["pageOrders"], r["validOrders"], r["errorOrders"]) for r in log_polls(pages, store).collect()}
+    assert counted == {1: (7, 1, 6), 2: (0, 0, 0)}
+    stored = store.open()
+    polls = {r["pollId"]: r for r in stored["orderPolls"].collect()}
+    assert (polls[1]["status"], polls[1]["pagesFetched"], polls[1]["errorOrders"]) == ("incomplete", 1, 6)
+    assert (polls[2]["status"], polls[2]["ordersFetched"]) == ("completed", 0)
+    errors = {r["orderPos"]: r["errors"] for r in stored["refusedOrders"].collect()}
+    number = ["onlineOrderId is not a whole number above 0"]
+    assert errors.pop(7) == [f"{c} is missing" for c in ORDER_FIELDS]
+    assert errors == {2: number, 3: number, 4: ["customerId is missing"], 5: ["orderDatetime is not a date"],
+                      6: ["orderDatetime is later than the fetch"]}
 
 
 def test_every_feed_line_is_accounted_for(spark, sf_small):
