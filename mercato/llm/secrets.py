@@ -176,8 +176,10 @@ def secret_report(spark: SparkSession, folder: str) -> DataFrame:
     and the positions of all secrets."""
     spans = F.col("secret_spans")
     fixed = F.filter(spans, lambda s: s["rank"] < len(PATTERNS))
-    counts = [F.size(F.filter(spans, lambda s, r=rank: s["rank"] == r)).cast("long").alias(f"n_{kind}")
-              for rank, (kind, *_) in enumerate(PATTERNS)]
+    def number_of(rank: int) -> Column:
+        return F.size(F.filter(spans, lambda s: s["rank"] == rank)).cast("long")
+
+    counts = [number_of(rank).alias(f"n_{kind}") for rank, (kind, *_) in enumerate(PATTERNS)]
     found = find_secrets(read_table(spark, folder, "documents").select("doc_id", "text"))
     return found.select("doc_id", *counts, F.sha2(joined_spans(fixed), 256).alias("base_sha256"),
                         joined_spans(spans).alias("spans"))
