@@ -27,7 +27,7 @@ def daily_channel_revenue(rows: DataFrame, statuses: Sequence[str] = DEFAULT_STA
 
 def channel_revenue_stream(spark: SparkSession, landing: str, root: str, schema,
                            statuses: Sequence[str] = DEFAULT_STATUSES) -> DataFrame:
-    agg = daily_channel_revenue(file_stream(spark, landing, schema, files_per_batch=8), statuses)
+    agg = daily_channel_revenue(file_stream(spark, landing, schema), statuses)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{root}/current")

@@ -15,7 +15,7 @@ from .common import file_stream, first_seen, read_batches, run_to_end, stored_ba
 
 def ingest_feedback_stream(spark: SparkSession, landing: str, root: str, known_customers: DataFrame,
                            stored_orders: DataFrame, schema, as_of=None,
-                           files_per_batch: int = 16) -> None:
+                           files_per_batch: int | None = None) -> None:
     def apply(batch: DataFrame, batch_id: int) -> None:
         accepted = stored_batch(accepted_surveys(judge_deliveries(batch, known_customers, stored_orders, as_of)), f"{root}/accepted", batch_id)
         write_batch(first_seen(accepted, "responseId", f"{root}/seen", batch_id), f"{root}/surveys", batch_id)

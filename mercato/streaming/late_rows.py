@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from ..operators.ranking import exclusive_prefix_max
 from ..plans.pos_ingest import accepted_lines, annotate_lines
 from ..store import Store
-from .common import file_stream, first_seen, read_batches, run_to_end, stored_batch, write_batch
+from .common import LINE_RANGE, file_stream, first_seen, read_batches, run_to_end, stored_batch, write_batch
 
 DEFAULT_DELAY_DAYS = 7
 
@@ -60,13 +60,13 @@ def split_batch(lines: DataFrame, uploads: DataFrame, latest: int | None, delay_
 
 
 def quarantine_stream(spark: SparkSession, landing: str, root: str, stores: DataFrame, cashiers: DataFrame,
-                      products: DataFrame, schema, delay_days: int = DEFAULT_DELAY_DAYS, files_per_batch: int = 16) -> None:
+                      products: DataFrame, schema, delay_days: int = DEFAULT_DELAY_DAYS, files_per_batch: int | None = None) -> None:
     """Split the new lines of landed uploads into live and late, and count the late ones per upload.
 
     The latest time so far is kept with every batch, so a restart goes on from it."""
     def apply(batch: DataFrame, batch_id: int) -> None:
         accepted = stored_batch(accepted_lines(annotate_lines(batch, stores, cashiers, products)), f"{root}/accepted", batch_id)
-        lines = stored_batch(first_seen(accepted, "lineId", f"{root}/seen", batch_id), f"{root}/lines", batch_id)
+        lines = stored_batch(first_seen(accepted, "lineId", f"{root}/seen", batch_id, LINE_RANGE), f"{root}/lines", batch_id)
         uploads = stored_batch(batch.groupBy("fileName").agg(F.min("receivedAt").alias("receivedAt")), f"{root}/uploads", batch_id)
         last = spark.read.parquet(f"{root}/latest/batch={batch_id - 1}").first()[0] if batch_id else None
         split = split_batch(lines, uploads, last, delay_days)

@@ -5,7 +5,7 @@ import numpy as np
 from mercato.plans import facts, joblog, lineage
 from mercato.plans.new_sales import load_new_sales, stored_sales
 from mercato.store import Store
-from mercato.streaming.common import first_seen
+from mercato.streaming.common import file_stream, first_seen, run_to_end
 from mercato.streaming.debounce import bursts_batch, debounce_stream
 from mercato.tables import feeds
 
@@ -97,3 +97,11 @@ def test_batches_read_the_ranges_of_their_own_ids(spark, tmp_path):
     assert [r[0] for r in first_seen(frame(2, 3), "id", seen, 1).collect()] == [3]
     assert [r[0] for r in first_seen(frame(2, 3), "id", seen, 1).collect()] == [3]  # a repeated batch
     assert first_seen(frame(3), "id", seen, 2).isEmpty()
+
+
+def test_small_files_share_a_micro_batch(spark, tmp_path):
+    spark.range(40).repartition(40).write.parquet(f"{tmp_path}/landing")
+    files, batches = spark.read.parquet(f"{tmp_path}/landing").inputFiles(), []
+    stream = file_stream(spark, f"{tmp_path}/landing", spark.range(1).schema)
+    run_to_end(stream.writeStream.foreachBatch(lambda rows, _: batches.append(rows.count())), f"{tmp_path}/checkpoint")
+    assert len(files) > 20 and batches == [40]
