@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..plans.online_ingest import ORDER_SEQ, order_lines, valid_orders
-from .common import file_stream, first_seen, read_batches, run_to_end, stored_batch, write_batch
+from .common import LINE_RANGE, file_stream, first_seen, read_batches, run_to_end, stored_batch, write_batch
 
 
 def _order_states(valid: DataFrame) -> DataFrame:
@@ -25,11 +25,11 @@ def _order_states(valid: DataFrame) -> DataFrame:
         F.max_by(latest, seq).alias("last"))
 
 
-def upsert_order_stream(spark: SparkSession, landing: str, root: str, schema, files_per_batch: int = 16) -> None:
+def upsert_order_stream(spark: SparkSession, landing: str, root: str, schema, files_per_batch: int | None = None) -> None:
     def apply(batch: DataFrame, batch_id: int) -> None:
         valid = stored_batch(valid_orders(batch), f"{root}/valid_orders", batch_id)
         write_batch(_order_states(valid), f"{root}/order_states", batch_id)
-        write_batch(first_seen(order_lines(valid), "lineId", f"{root}/seen", batch_id), f"{root}/lines", batch_id)
+        write_batch(first_seen(order_lines(valid), "lineId", f"{root}/seen", batch_id, LINE_RANGE), f"{root}/lines", batch_id)
 
     stream = file_stream(spark, landing, schema, files_per_batch)
     run_to_end(stream.writeStream.foreachBatch(apply), f"{root}/_checkpoint")
