@@ -69,7 +69,7 @@ def debounce_stream(spark: SparkSession, landing: str, root: str, schema, quiet_
         write_batch(bursts.filter(F.col("last") == F.lit(last)), f"{root}/open", batch_id)
         close(bursts.filter(F.col("last") < F.lit(last)), batch_id)
 
-    run_to_end(file_stream(spark, landing, schema, files_per_batch=8).writeStream.foreachBatch(apply), f"{root}/_checkpoint")
+    run_to_end(file_stream(spark, landing, schema).writeStream.foreachBatch(apply), f"{root}/_checkpoint")
     done = read_batches(spark, f"{root}/bursts")
     if ended and done is not None:
         last_batch = done.sparkSession.read.parquet(f"{root}/open").agg(F.max("batch")).first()[0]
