@@ -58,13 +58,9 @@ def cut(codes: np.ndarray, offsets: np.ndarray, size: int, piece: int) -> dict[s
             "content": hashes.of(at, at + n + size - 1).view(np.int64)}
 
 
-def fragments(docs: DataFrame, coder: Coder, size: int, piece: int) -> DataFrame:
+def every_fragment(docs: DataFrame, coder: Coder, size: int, piece: int) -> DataFrame:
     """``anchor``, ``content``, ``_id``, ``_part``, ``start`` and ``n`` of all
-    fragments of ``docs`` (a frame from ``keyed``) whose anchor occurs again.
-
-    The texts are scanned twice: anchors alone are counted first, so that the
-    many fragments without a partner are never written.
-    """
+    fragments of ``docs`` (a frame from ``keyed``)."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = text_bytes(batch.column("text"))
@@ -79,11 +75,54 @@ def fragments(docs: DataFrame, coder: Coder, size: int, piece: int) -> DataFrame
 
     bounded_batches(docs.sparkSession)
     schema = "anchor long, content long, _id long, _part int, start int, n int"
-    found = docs.select("_id", "_part", "text").mapInArrow(scan, schema)
+    return docs.select("_id", "_part", "text").mapInArrow(scan, schema)
+
+
+def fragments(docs: DataFrame, coder: Coder, size: int, piece: int) -> DataFrame:
+    """Those of ``every_fragment`` whose anchor occurs again.
+
+    The texts are scanned twice: anchors alone are counted first, so that the
+    many fragments without a partner are never written.
+    """
+    found = every_fragment(docs, coder, size, piece)
     again = found.groupBy("anchor").count().filter("count > 1").select("anchor")
     return stored(found.join(again, "anchor"), "fragments")
 
 
+def copies_and_sources(found: DataFrame) -> DataFrame:
+    """The rows of ``every_fragment`` that have company, after one shuffle.
+
+    A row that does not ``branch`` is a copy: its content occurs earlier.  A row that
+    does is the first of its content, and its anchor has other contents too.  Sorted rows
+    pass as a stream, so the many copies of a fragment are never held together.
+    """
+    columns = ["anchor", "content", "_id", "_part", "start", "n"]
+
+    def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        source, told = None, False  # the last content's first row, and whether it was given out
+        for batch in batches:
+            table = pa.Table.from_batches([batch] if source is None else [source, batch]).combine_chunks()
+            if table.num_rows == 0:
+                continue
+            anchor, content, *place = (table.column(c).to_numpy() for c in columns[:5])
+            same = np.r_[False, anchor[1:] == anchor[:-1]]
+            at = np.flatnonzero(~same | np.r_[True, content[1:] != content[:-1]])
+            origin = np.repeat(at, np.diff(np.r_[at, len(same)]))
+            copy = np.any([x != x[origin] for x in place], axis=0)  # equal places: repeated rows of one document
+            branches = np.zeros(len(same), bool)
+            branches[at[1:]] = same[at[1:]]
+            branches[at[:-1]] |= same[at[1:]]
+            given = copy | branches
+            given[0] &= not told
+            told = bool(branches[at[-1]] or (told and at[-1] == 0))
+            source = table.slice(at[-1], 1).to_batches()[0]
+            yield from table.append_column("branches", pa.array(branches)).filter(pa.array(given)).to_batches()
+
+    ordered = found.repartition("anchor").sortWithinPartitions(*columns[:5])
+    return stored(ordered.mapInArrow(sift, "anchor long, content long, _id long, _part int, start int, n int, branches boolean"),
+                  "fragments")
+
+
 def paths_of(found: DataFrame) -> DataFrame:
     """For each ``anchor`` and ``content``: its first occurrence as ``source``, its
     ``last``, and whether its anchor ``branches`` into different contents."""

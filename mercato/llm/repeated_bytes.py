@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercato.llm.common import BYTE_CODES, bounded_batches, keyed, own_id, read_table, stored, text_bytes
-from mercato.llm.fragments import covered, fragments, paths_of, ranges, with_lists
+from mercato.llm.fragments import copies_and_sources, covered, every_fragment, ranges, with_lists
 from mercato.llm.repeated_passages import path_edges
 
 SIZE = 100
@@ -170,12 +170,9 @@ def piece_bytes(docs: DataFrame, sources: DataFrame, size: int) -> DataFrame:
 
 def repeated_strings(docs: DataFrame, size: int = SIZE, piece: int = PIECE) -> DataFrame:
     """``_id``, ``_part``, ``start`` and ``n``: strings of ``size`` bytes that also start earlier."""
-    found = fragments(docs, byte_codes, size, piece)
-    paths, place = paths_of(found), F.struct("_id", "_part", "start", "n")
-    owned = paths.filter("source < last").select(F.col("anchor").alias("_anchor"), F.col("content").alias("_content"), "source")
-    copies = found.join(owned, (F.col("anchor") == F.col("_anchor")) & (F.col("content") == F.col("_content"))).filter(
-        place > F.col("source")).select("_id", "_part", "start", "n")
-    branching = paths.filter("branches").select("anchor", "source.*")
+    found = copies_and_sources(every_fragment(docs, byte_codes, size, piece))
+    copies = found.filter("not branches").select("_id", "_part", "start", "n")
+    branching = found.filter("branches").select("anchor", "_id", "_part", "start", "n")
     crowds = stored(branching.groupBy("anchor").count().filter(F.col("count") > MOST_FRAGMENTS).select("anchor"), "fragments")
     if crowds.isEmpty():
         return copies.unionByName(shared_in_buckets(piece_bytes(docs, branching, size), size))
