@@ -46,6 +46,22 @@ def test_accepted_lines_and_numbering(spark):
     assert got[15001]["storeId"] == 2
 
 
+def test_lines_are_not_shuffled_by_sku(spark, monkeypatch, capsys):
+    f = _feeds(spark, ROWS)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with a large catalog
+    try:
+        lines = P.annotate_lines(f.pos_csv_rows, f.stores, f.cashiers, f.products).select("fileName", "lineNo", "status", "lineId")
+        lines.explain()
+        assert "hashpartitioning(product_sku" not in capsys.readouterr().out
+        few = set(lines.collect())
+        monkeypatch.setattr(P, "MOST_UNKNOWN", 0)
+        many = P.annotate_lines(f.pos_csv_rows, f.stores, f.cashiers, f.products).select(*lines.columns)
+        assert set(many.collect()) == few and len(few) == len(ROWS)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 def test_counters_add_up(spark):
     f = _feeds(spark, ROWS)
     c = {r["fileName"]: r for r in P.pos_job_counters(f).collect()}
