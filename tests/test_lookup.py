@@ -1,8 +1,10 @@
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from mercato.operators import lookup
-from mercato.plans import extract
+from mercato.plans import extract, member_keys
 from mercato.tables import feeds
 
 
@@ -27,3 +29,16 @@ def test_sales_lines_are_not_shuffled_by_product(spark, sf_small, large, capsys,
     assert {(r["channel"], r["categoryName"]) for r in few if r["productSKU"] in lacking} == {("ONLINE", "Uncategorised")}
     monkeypatch.setattr(lookup, "MOST_COPIED", 0)
     assert set(extract.sales_lines(f).collect()) == few
+
+
+def test_facts_are_not_shuffled_by_small_dimensions(spark, large, capsys):
+    day = dt.date(2024, 5, 1)
+    fact = spark.createDataFrame([(1, day, "C1", "North"), (2, day, None, None), (3, day, "C9", "South")],
+                                 "responseId long, submissionDate date, customerId string, province string")
+    current = spark.createDataFrame([("dimDate", "2024-05-01", 1), ("dimCustomer", "C1", 2), ("dimGeography", "North", 3), ("dimGeography", "South", 4)],
+                                    "dimension string, member string, surrogateKey long")
+    keyed = member_keys.with_keys(fact, member_keys.FEEDBACK_KEYS, current, None, ["responseId"])
+    keyed.explain()
+    assert "SortMergeJoin" not in capsys.readouterr().out
+    got = {tuple(r) for r in keyed.select("responseId", "dateKey", "customerKey", "geographyKey").collect()}
+    assert got == {(1, 1, 2, 3), (2, 1, None, None), (3, 1, None, 4)}
