@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from mercato.operators import lookup
-from mercato.plans import extract, member_keys
+from mercato.plans import extract, member_keys, quality
 from mercato.tables import feeds
 
 
@@ -42,3 +42,8 @@ def test_facts_are_not_shuffled_by_small_dimensions(spark, large, capsys):
     assert "SortMergeJoin" not in capsys.readouterr().out
     got = {tuple(r) for r in keyed.select("responseId", "dateKey", "customerKey", "geographyKey").collect()}
     assert got == {(1, 1, 2, 3), (2, 1, None, None), (3, 1, None, 4)}
+
+
+def test_quality_stores_only_scored_columns(spark, sf_small):
+    sales = quality.quality_sources(feeds(spark, sf_small), materialize=True)[0].frame
+    assert not {"productName", "categoryName", "province"} & set(sales.columns) and not sales.isEmpty()
