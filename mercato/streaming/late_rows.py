@@ -42,6 +42,8 @@ def late_lines(lines: DataFrame, uploads: DataFrame, delay_days: int = DEFAULT_D
 def quarantine(lines: DataFrame, uploads: DataFrame, store: Store, delay_days: int = DEFAULT_DELAY_DAYS) -> DataFrame:
     """Store the late lines of a whole history and their number per upload; returns the late lines."""
     load = store.load()
+    # read twice: for the latest time in each upload, and to be compared with the watermark
+    lines, _ = load.write("work/lines", lines)
     late = load.replace("lateLines", late_lines(lines, uploads, delay_days))
     load.replace("lateCounts", late.groupBy("fileName").agg(F.count(F.lit(1)).alias("lateLines")))
     load.publish()

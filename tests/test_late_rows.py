@@ -5,7 +5,8 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from mercato.plans.pos_ingest import pos_csv_ingest
-from mercato.streaming.late_rows import late_counts, late_lines, quarantine_stream, quarantined
+from mercato.store import Store
+from mercato.streaming.late_rows import late_counts, late_lines, quarantine, quarantine_stream, quarantined
 from mercato.tables import feeds
 
 D = dt.datetime
@@ -52,3 +53,17 @@ def test_stream_with_restarts_equals_batch(spark, sf_small, tmp_path):
     assert sorted(map(tuple, quarantined(spark, str(tmp_path / "out")).collect())) == expected and expected
     counts = {r["fileName"]: r["lateLines"] for r in late_counts(spark, str(tmp_path / "out")).collect()}
     assert {name: n for name, n in counts.items() if n} == {name: sum(e[1] == name for e in expected) for name in {e[1] for e in expected}}
+
+
+def test_lines_are_computed_once(spark, tmp_path):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(line_id):
+        computed.add(1)
+        return line_id
+
+    uploads = spark.createDataFrame([("a.csv", D(2024, 3, 1)), ("b.csv", D(2024, 3, 20))], "fileName string, receivedAt timestamp")
+    lines = spark.createDataFrame([(1, "a.csv", D(2024, 2, 28)), (2, "b.csv", D(2024, 1, 5)), (3, "b.csv", D(2024, 3, 19))],
+                                  "lineId long, fileName string, transactionDatetime timestamp")
+    late = quarantine(lines.withColumn("lineId", F.udf(counted, "long")("lineId")), uploads, Store(spark, str(tmp_path)))
+    assert [r["lineId"] for r in late.collect()] == [2] and computed.value == 3
