@@ -62,6 +62,20 @@ def test_lines_are_not_shuffled_by_sku(spark, monkeypatch, capsys):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
 
 
+def test_copies_of_a_line_are_found_where_it_is_numbered(spark, capsys):
+    P.pos_csv_ingest(_feeds(spark, ROWS)).explain()
+    plan = capsys.readouterr().out
+    assert "hashpartitioning(txnId" in plan and "hashpartitioning(lineId" not in plan
+
+
+def test_ids_of_a_very_long_transaction_run_into_the_next(spark):
+    # Made-up uploads: line 1001 of transaction 1 has the id of the first line of transaction 2.
+    line = ("2024-03-01", "1", "11", "PROD-0000001", "1", "1.00", "0.00", "1.00")
+    rows = [("a.csv", n, T1, "1", *line) for n in range(1, 1002)] + [("b.csv", 1, T2, "2", *line), ("b.csv", 2, T2, "2", *line)]
+    got = {r["lineId"]: (r["posTransactionId"], r["fileName"]) for r in P.pos_csv_ingest(_feeds(spark, rows)).collect()}
+    assert len(got) == 1002 and got[2001] == (1, "a.csv") and got[2002] == (2, "b.csv")
+
+
 def test_counters_add_up(spark):
     f = _feeds(spark, ROWS)
     c = {r["fileName"]: r for r in P.pos_job_counters(f).collect()}
