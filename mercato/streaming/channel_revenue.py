@@ -16,6 +16,10 @@ from ..plans.marts import DEFAULT_STATUSES
 from .common import file_stream, run_to_end
 
 
+#: Columns of the sales fact that the revenue is made of.
+COLUMNS = ("saleDate", "channelName", "orderStatus", "quantity", "unitPrice", "discount")
+
+
 def daily_channel_revenue(rows: DataFrame, statuses: Sequence[str] = DEFAULT_STATUSES) -> DataFrame:
     wanted = [s.lower() for s in statuses]
     kept = rows.filter(F.col("orderStatus").isNull() | F.lower("orderStatus").isin(wanted))
