@@ -59,9 +59,9 @@ def product_version_sales(sales: DataFrame, versions: DataFrame) -> DataFrame:
     Sales are added up per product and day before they meet the ``versions`` (the
     type-2 product dimension).  Sales before the first version belong to it, and
     those of products without versions keep the name and category of the sale."""
-    days = sales.groupBy("productSKU", "saleDate").agg(
-        F.count(F.lit(1)).alias("transactions"), F.sum("quantity").alias("units"), F.sum("netAmount").alias("net"),
-        F.first("productName").alias("soldName"), F.first("categoryName").alias("soldCategory"))
+    # Names are keys here, as choosing one of them would need all sales sorted.
+    days = sales.groupBy("productSKU", "saleDate", F.col("productName").alias("soldName"), F.col("categoryName").alias("soldCategory")).agg(
+        F.count(F.lit(1)).alias("transactions"), F.sum("quantity").alias("units"), F.sum("netAmount").alias("net"))
     history = versions.groupBy("productSKU").agg(F.array_sort(F.collect_list(
         F.struct("validFrom", "productName", "categoryName"))).alias("history"))
     started = F.filter("history", lambda v: v["validFrom"] <= F.col("saleDate"))
@@ -71,7 +71,9 @@ def product_version_sales(sales: DataFrame, versions: DataFrame) -> DataFrame:
         "productSKU", "transactions", "units", "net", version["validFrom"].alias("validFrom"),
         F.when(known, version["productName"]).otherwise(F.col("soldName")).alias("productName"),
         F.when(known, version["categoryName"]).otherwise(F.col("soldCategory")).alias("categoryName"))
-    return dated.groupBy("productSKU", "validFrom").agg(
+    named = dated.groupBy("productSKU", "validFrom", "productName", "categoryName").agg(
+        F.sum("transactions").alias("transactions"), F.sum("units").alias("units"), F.sum("net").alias("net"))
+    return named.groupBy("productSKU", "validFrom").agg(
         F.first("productName").alias("productName"), F.first("categoryName").alias("categoryName"),
         F.sum("transactions").alias("transactions"), F.sum("units").cast("bigint").alias("unitsSold"),
         F.sum("net").cast("double").alias("revenue"))

@@ -1,7 +1,9 @@
 import datetime as dt
+import re
 from decimal import Decimal as Dec
 
 import pytest
+from pyspark.sql import functions as F
 
 from mercato.plans import sales_analysis as A
 
@@ -70,3 +72,17 @@ def test_filtered_dashboard(sales):
         assert chosen.count() == got[country, region, category]["totalTransactions"]
     (none,) = A.filtered_dashboard(sales, "2030-01-01").collect()
     assert tuple(none) == (None, None, None, None, 0, 0, None, None)
+
+
+def test_sales_of_product_versions_are_added_up_without_a_sort(spark, capsys):
+    day = dt.date(2024, 5, 1)
+    sales = spark.createDataFrame([("A", day, 2, "Old", "Food"), ("A", day, 1, "Old", "Food"), ("B", day, 1, "x", "Food"), ("B", day, 4, "y", "Food")],
+                                  "productSKU string, saleDate date, quantity int, productName string, categoryName string").withColumn(
+                                      "netAmount", F.col("quantity").cast("decimal(14,2)"))
+    versions = spark.createDataFrame([("A", dt.date(2024, 1, 1), "New", "Food")],
+                                     "productSKU string, validFrom date, productName string, categoryName string")
+    found = A.product_version_sales(sales, versions)
+    found.explain()
+    assert not re.search(r"SortAggregate\(key=\[productSKU#\d+, saleDate", capsys.readouterr().out)
+    rows = {r["productSKU"]: (r["productName"], r["transactions"], r["unitsSold"], r["revenue"]) for r in found.collect()}
+    assert rows["A"] == ("New", 2, 3, 3.0) and rows["B"][1:] == (2, 5, 5.0) and found.count() == 2
